@@ -15,18 +15,22 @@ Malewicz et al., SIGMOD 2010); the driver only decides when to stop.
   this yields the lexicographically smallest shortest path. Searching from the end side and
   prepending gives the same path, read from the start, as searching from the start side
   and appending; the smaller side is searched.
-* Every level is checkpointed to the shared folder, which cuts the lineage (each level's
-  plan would otherwise embed the two before it) and survives the loss of an executor.
+* Every level is written to a table in the shared folder and read back, which cuts the
+  lineage (each level's plan would otherwise embed the two before it) and survives the loss
+  of an executor. Row counts are observed during the write, so a level is one job.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark.sql import DataFrame, Window
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from knotwork.operators.joins import BROADCAST_ROWS, Bounded, materialize
+from knotwork.session import run_dir
 
 SLICE_ROWS = 50_000
 MAX_HUBS = 100_000
@@ -63,19 +67,33 @@ class Adjacency:
     def from_graph(cls, g, rel_types: list[str] | None = None, **kw) -> "Adjacency":
         return cls(g.adjacency(rel_types), **kw)
 
-    def expand(self, frontier: DataFrame) -> DataFrame:
-        """Join frontier rows ``(source_id, node_id, ...)`` to all their neighbours as ``dst``."""
+    def expand(self, frontier: DataFrame, frontier_rows: int | None = None) -> DataFrame:
+        """Join frontier rows ``(source_id, node_id, ...)`` to all their neighbours as ``dst``.
+
+        A frontier measured at no more than ``BROADCAST_ROWS`` rows is broadcast, so the
+        adjacency is read in place and nothing but the result shuffles; a hub's slices sit in
+        different partitions and are joined by different tasks. A larger frontier is copied
+        once per slice of its hubs and shuffled to the adjacency's partitioning.
+        """
+        adj = self.table
+        if frontier_rows is not None and frontier_rows <= BROADCAST_ROWS:
+            f = F.broadcast(frontier)
+            return adj.join(f, adj["src"] == f["node_id"]).drop("src", "salt")
         hubs = F.broadcast(self.hubs.withColumnRenamed("node", "node_id"))
         salted = (frontier.join(hubs, "node_id", "left")
                   .withColumn("salt", F.explode(
                       F.when(F.col("slices").isNull(), F.array(F.lit(0)))
                       .otherwise(F.sequence(F.lit(0), F.col("slices") - 1))))
                   .drop("slices"))
-        adj = self.table
         joined = salted.join(adj, (salted["node_id"] == adj["src"]) & (salted["salt"] == adj["salt"]))
         return joined.drop(adj["salt"]).drop(salted["salt"]).drop("src")
 
 
+def _seen_side(level: DataFrame, rows: int) -> DataFrame:
+    keys = level.select("source_id", "node_id")
+    return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
+
+
 def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
         targets: DataFrame | None = None, max_hops: int | None = None) -> DataFrame:
     """Fewest hops from every source to every node it reaches.
@@ -85,66 +103,77 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
     towards the source). ``targets``: ``(node_id)``; when given, the search stops as soon as
     every source has reached every target other than itself. Returns
     ``(source_id, node_id, hops[, path])`` for ``hops >= 1``.
+
+    Each level is one job: it is written as partition ``hops=<k>`` of a result table in a
+    fresh folder under the shared folder, and its row count and target hits are observed
+    during that write. Reading the level back cuts the lineage, and a lost executor costs
+    at most the level being written. The result is that table.
     """
+    spark = sources.sparkSession
+    root = run_dir(spark, "bfs")
     keys = ["source_id", "node_id"]
     start = sources.select(*keys).distinct()
     if paths:
         start = start.withColumn("path", F.array(F.col("node_id")))
-    prev = None
-    cur = materialize(start.repartition(adj.partitions, *keys))
-    n_sources = cur.count()
+    start.write.parquet(f"{root}/start")
+    cur = spark.read.parquet(f"{root}/start")
+    cur_rows = cur.count()
+    prev, prev_rows = None, 0
 
     goal = None
+    tgt_flags = None
     if targets is not None:
         tgt = Bounded(targets.select("node_id").distinct())
-        both = Bounded(start.join(tgt.df, "node_id", "left_semi"))
-        goal = (tgt, n_sources * tgt.rows - both.rows)
-        if goal[1] <= 0:
+        both = Bounded(cur.join(tgt.df, "node_id", "left_semi"))
+        goal = cur_rows * tgt.rows - both.rows
+        if goal <= 0:
             return _empty_levels(start, paths)
+        tgt_flags = tgt.df.withColumn("_target", F.lit(True))
+        tgt_flags = F.broadcast(tgt_flags) if tgt.small else tgt_flags
 
-    levels = []
+    levels = f"{root}/levels"
     found = 0
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
-        reached = adj.expand(cur).withColumnRenamed("dst", "next_id").drop("node_id")
+        reached = adj.expand(cur, cur_rows).withColumnRenamed("dst", "next_id").drop("node_id")
         if paths:
             reached = reached.groupBy("source_id", "next_id").agg(F.min("path").alias("path"))
         else:
             reached = reached.select("source_id", "next_id").distinct()
         reached = reached.withColumnRenamed("next_id", "node_id")
-        for seen in (cur, prev):
-            if seen is not None:
-                reached = reached.join(seen.select(*keys), keys, "left_anti")
+        seen, seen_rows = cur.select(*keys), cur_rows
+        if prev is not None:
+            seen, seen_rows = seen.unionByName(prev.select(*keys)), seen_rows + prev_rows
+        reached = reached.join(_seen_side(seen, seen_rows), keys, "left_anti")
         if paths == "append":
             reached = reached.withColumn("path", F.concat(F.col("path"), F.array(F.col("node_id"))))
         elif paths == "prepend":
             reached = reached.withColumn("path", F.concat(F.array(F.col("node_id")), F.col("path")))
-        nxt = materialize(reached)
-        if goal is None:
-            size = nxt.count()
-        else:
-            hit = F.col("node_id") != F.col("source_id")
-            tgt_ids = goal[0].df.withColumn("_t", F.lit(True))
-            tgt_ids = F.broadcast(tgt_ids) if goal[0].small else tgt_ids
-            stats = (nxt.join(tgt_ids, "node_id", "left")
-                     .agg(F.count(F.lit(1)).alias("n"),
-                          F.count(F.when(F.col("_t") & hit, F.lit(1))).alias("hits"))
-                     .first())
-            size, found = stats["n"], found + stats["hits"]
+        cols = reached.columns
+        obs = Observation(f"bfs-level-{uuid.uuid4().hex}")
+        measures = [F.count(F.lit(1)).alias("rows")]
+        if tgt_flags is not None:
+            reached = reached.join(tgt_flags, "node_id", "left")
+            hit = F.col("_target") & (F.col("node_id") != F.col("source_id"))
+            measures.append(F.count(F.when(hit, F.lit(1))).alias("hits"))
+        path = f"{levels}/hops={hops}"
+        level = reached.observe(obs, *measures).select(*cols)
+        level.write.parquet(path)
+        stats = obs.get
+        size = stats["rows"]
+        found += stats.get("hits", 0)
         if size == 0:
             break
-        levels.append(nxt.withColumn("hops", F.lit(hops)))
-        prev, cur = cur, nxt
-        if goal is not None and found >= goal[1]:
+        prev, prev_rows = cur, cur_rows
+        cur, cur_rows = spark.read.schema(level.schema).parquet(path), size
+        if goal is not None and found >= goal:
             break
-    if not levels:
+    if hops == 0:
         return _empty_levels(start, paths)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    cols = ["source_id", "node_id", "hops"] + (["path"] if paths else [])
-    return out.select(*cols)
+    out = spark.read.parquet(levels).where(F.col("hops") >= 1)
+    return out.select("source_id", "node_id", F.col("hops").cast("int").alias("hops"),
+                      *(["path"] if paths else []))
 
 
 def _empty_levels(start: DataFrame, paths: str | None) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.graph import Graph
+from knotwork.sources.schemas import DECLARED
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored as ``<data_dir>/<name>.parquet``, read with its declared schema."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    declared = DECLARED.get(name)
+    reader = spark.read if declared is None else spark.read.schema(declared)
+    return reader.parquet(path)
 
 
 def registry_graph(spark: SparkSession, data_dir: str) -> Graph:

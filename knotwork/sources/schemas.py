@@ -1,7 +1,8 @@
 """Declared schemas of the registry and transit exports.
 
-``loaded_at`` is a zone-free timestamp (ingest time in UTC), so hour and day buckets do not
-depend on the session time zone.
+``loaded_at`` is stored as a zone-free timestamp holding UTC ingest time and is read as a
+``timestamp``; sessions run in UTC (see :func:`knotwork.session.local_session`), so the
+values read equal the values stored and hour and day buckets are UTC buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -27,12 +28,12 @@ GRAPH_NODES = _schema(
     ("node_id", L), ("label", S), ("name", S), ("countries", S), ("country_codes", S),
     ("jurisdiction", S), ("jurisdiction_description", S), ("incorporation_date", S),
     ("inactivation_date", S), ("struck_off_date", S), ("status", S), ("address", S),
-    ("source_id", S), ("valid_until", S), ("note", S), ("loaded_at", TimestampNTZType()),
+    ("source_id", S), ("valid_until", S), ("note", S), ("loaded_at", TimestampType()),
 )
 
 GRAPH_EDGES = _schema(
     ("src", L), ("dst", L), ("rel_type", S), ("link", S), ("start_date", S), ("end_date", S),
-    ("source_id", S), ("loaded_at", TimestampNTZType()),
+    ("source_id", S), ("loaded_at", TimestampType()),
 )
 
 STOP_NODES = _schema(
