@@ -20,11 +20,18 @@ _FALLBACK_ROOT: dict[int, str] = {}
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "knotwork") -> SparkSession:
-    """A local session tuned for small inputs: few shuffle partitions, AQE on, UTC."""
+                  app_name: str = "knotwork", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session tuned for small inputs: few shuffle partitions, AQE on, UTC.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` when given; on a cluster that setting
+    comes from the cluster's configuration instead.
+    """
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
