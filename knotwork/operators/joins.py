@@ -2,14 +2,16 @@
 
 A side is broadcast only after its row count has been measured and found under a bound;
 beyond the bound the join stays a shuffle join (adaptive execution then splits skewed
-partitions). Small sides are checkpointed first so that counting them does not compute
-them twice.
+partitions). A measured side is written once to the shared folder and counted during that
+write, so measuring it costs one job and using it afterwards does not recompute it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Rows of a narrow key table (a few longs) that may be broadcast: ~2M rows is tens of MB.
@@ -34,12 +36,26 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def write_measured(df: DataFrame, job: str = "table") -> tuple[DataFrame, int]:
+    """Write ``df`` to a fresh table in the shared folder, counting its rows on the way.
+
+    One job: the count is observed while the rows are written, and the table read back has
+    no lineage. Use :func:`materialize` instead where the output partitioning must be kept.
+    """
+    from knotwork.session import run_dir
+
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
+
+
 class Bounded:
-    """A materialized DataFrame with its measured row count."""
+    """A DataFrame written to the shared folder, with its measured row count."""
 
     def __init__(self, df: DataFrame, max_rows: int = BROADCAST_ROWS):
-        self.df = materialize(df)
-        self.rows = self.df.count()
+        self.df, self.rows = write_measured(df, "bounded")
         self.small = self.rows <= max_rows
 
     def for_join(self) -> DataFrame:

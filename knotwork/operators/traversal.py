@@ -29,7 +29,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from knotwork.operators.joins import BROADCAST_ROWS, Bounded, materialize
+from knotwork.operators.joins import BROADCAST_ROWS, Bounded, materialize, write_measured
 from knotwork.session import run_dir
 
 SLICE_ROWS = 50_000
@@ -45,15 +45,15 @@ class Adjacency:
     def __init__(self, pairs: DataFrame, slice_rows: int = SLICE_ROWS):
         spark = pairs.sparkSession
         self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        base = materialize(pairs.select("src", "dst"))
-        rows = base.count()
+        base, rows = write_measured(pairs.select("src", "dst"), "adjacency")
         # Hubs are nodes with more than `cut` neighbours; there are at most rows / cut of them,
         # so the hub table is bounded by MAX_HUBS and safe to broadcast.
         self.cut = max(slice_rows, math.ceil(rows / MAX_HUBS))
         deg = base.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-        self.hubs = materialize(
+        self.hubs, _ = write_measured(
             deg.where(F.col("n") > self.cut)
-            .select(F.col("src").alias("node"), F.ceil(F.col("n") / F.lit(self.cut)).cast("int").alias("slices")))
+            .select(F.col("src").alias("node"), F.ceil(F.col("n") / F.lit(self.cut)).cast("int").alias("slices")),
+            "hubs")
         hubs = F.broadcast(self.hubs.withColumnRenamed("node", "src"))
         salted = (base.join(hubs, "src", "left")
                   .select("src", "dst",
@@ -95,13 +95,14 @@ def _seen_side(level: DataFrame, rows: int) -> DataFrame:
 
 
 def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
-        targets: DataFrame | None = None, max_hops: int | None = None) -> DataFrame:
+        targets: DataFrame | Bounded | None = None, max_hops: int | None = None) -> DataFrame:
     """Fewest hops from every source to every node it reaches.
 
     ``sources``: ``(source_id, node_id)`` rows, normally ``node_id == source_id``.
     ``paths``: ``None``, ``"append"`` (path read from the source) or ``"prepend"`` (path read
-    towards the source). ``targets``: ``(node_id)``; when given, the search stops as soon as
-    every source has reached every target other than itself. Returns
+    towards the source). ``targets``: ``(node_id)`` rows (or an already measured
+    :class:`Bounded` of them); when given, the search stops as soon as every source has
+    reached every target other than itself. Returns
     ``(source_id, node_id, hops[, path])`` for ``hops >= 1``.
 
     Each level is one job: it is written as partition ``hops=<k>`` of a result table in a
@@ -115,21 +116,29 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
     start = sources.select(*keys).distinct()
     if paths:
         start = start.withColumn("path", F.array(F.col("node_id")))
-    start.write.parquet(f"{root}/start")
+
+    tgt_flags = None
+    measures = [F.count(F.lit(1)).alias("rows")]
+    tgt = None
+    if targets is not None:
+        tgt = targets if isinstance(targets, Bounded) else Bounded(targets.select("node_id").distinct())
+        tgt_flags = tgt.df.select("node_id").withColumn("_target", F.lit(True))
+        tgt_flags = F.broadcast(tgt_flags) if tgt.small else tgt_flags
+        start = start.join(tgt_flags, "node_id", "left")
+        measures.append(F.count(F.when(F.col("_target"), F.lit(1))).alias("hits"))
+    obs = Observation(f"bfs-start-{uuid.uuid4().hex}")
+    start_cols = keys + (["path"] if paths else [])
+    start.observe(obs, *measures).select(*start_cols).write.parquet(f"{root}/start")
     cur = spark.read.parquet(f"{root}/start")
-    cur_rows = cur.count()
+    cur_rows = int(obs.get["rows"])
     prev, prev_rows = None, 0
 
     goal = None
-    tgt_flags = None
-    if targets is not None:
-        tgt = Bounded(targets.select("node_id").distinct())
-        both = Bounded(cur.join(tgt.df, "node_id", "left_semi"))
-        goal = cur_rows * tgt.rows - both.rows
+    if tgt is not None:
+        # Every (source, target) pair of different nodes is to be found.
+        goal = cur_rows * tgt.rows - int(obs.get["hits"])
         if goal <= 0:
-            return _empty_levels(start, paths)
-        tgt_flags = tgt.df.withColumn("_target", F.lit(True))
-        tgt_flags = F.broadcast(tgt_flags) if tgt.small else tgt_flags
+            return _empty_levels(cur, paths)
 
     levels = f"{root}/levels"
     found = 0
@@ -170,7 +179,7 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
         if goal is not None and found >= goal:
             break
     if hops == 0:
-        return _empty_levels(start, paths)
+        return _empty_levels(cur, paths)
     out = spark.read.parquet(levels).where(F.col("hops") >= 1)
     return out.select("source_id", "node_id", F.col("hops").cast("int").alias("hops"),
                       *(["path"] if paths else []))
@@ -214,18 +223,18 @@ def shortest_paths(adj: Adjacency, nodes: DataFrame, start_name: str, end_name:
         return _with_names(_no_paths(nodes), nodes)
     if ends.rows <= starts.rows:
         found = bfs(adj, ends.df.select(F.col("node_id").alias("source_id"), "node_id"),
-                    paths="prepend", targets=starts.df, max_hops=max_hops)
+                    paths="prepend", targets=starts, max_hops=max_hops)
         hits = found.join(starts.for_join(), "node_id", "left_semi")
         paths = hits.select(F.col("node_id").alias("start_id"), F.col("source_id").alias("end_id"),
                             F.col("hops").cast("int").alias("hops"), F.col("path").alias("node_ids"))
     else:
         found = bfs(adj, starts.df.select(F.col("node_id").alias("source_id"), "node_id"),
-                    paths="append", targets=ends.df, max_hops=max_hops)
+                    paths="append", targets=ends, max_hops=max_hops)
         hits = found.join(ends.for_join(), "node_id", "left_semi")
         paths = hits.select(F.col("source_id").alias("start_id"), F.col("node_id").alias("end_id"),
                             F.col("hops").cast("int").alias("hops"), F.col("path").alias("node_ids"))
     paths = paths.where(F.col("start_id") != F.col("end_id"))
-    return _with_names(materialize(paths), nodes)
+    return _with_names(paths, nodes)
 
 
 def _no_paths(nodes: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def interchange_distances(spark: SparkSession, data_dir: str, stations: list[str
     names = stations or INTERCHANGES
     hubs = Bounded(g.nodes.where(F.col("name").isin(names)).select("node_id").distinct())
     adj = tr.Adjacency.from_graph(g, TRACK)
-    found = tr.bfs(adj, hubs.df.select(F.col("node_id").alias("source_id"), "node_id"), targets=hubs.df)
+    found = tr.bfs(adj, hubs.df.select(F.col("node_id").alias("source_id"), "node_id"), targets=hubs)
     return (found.join(hubs.for_join(), "node_id", "left_semi")
             .where(F.col("source_id") < F.col("node_id"))
             .select(F.col("source_id").alias("a_id"), F.col("node_id").alias("b_id"),
