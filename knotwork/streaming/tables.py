@@ -21,9 +21,18 @@ class KeyedBatchTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def exists(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def create(self, spark: SparkSession, schema: StructType) -> None:
-        """Write an empty initial batch so that the table can be read before any data arrives."""
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+        """Write an empty initial batch, once, so the table can be read before data arrives.
+
+        A restarted job finds the table in place and leaves it as it is.
+        """
+        if not self.exists(spark):
+            spark.createDataFrame([], schema).write.parquet(f"{self.path}/batch_id=-1")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: store the changed rows of micro-batch ``batch_id``."""
