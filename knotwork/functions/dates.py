@@ -28,12 +28,15 @@ def _col(c: Column | str) -> Column:
 def parse_registry_date(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
     """Parse a raw ``d-MMM-yy`` string to a DateType value, or null when it is not a real day."""
     raw = _col(c)
+    # One regular expression checks the shape; the pieces then come from a plain split, which
+    # keeps the expression small enough for whole-stage code generation.
     shaped = raw.rlike(DATE_PATTERN)
-    day = F.regexp_extract(raw, DATE_PATTERN, 1).cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.regexp_extract(raw, DATE_PATTERN, 2)))
-    yy = F.regexp_extract(raw, DATE_PATTERN, 3).cast("int")
+    parts = F.split(raw, "-")
+    day = F.get(parts, 0).try_cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.get(parts, 1))).cast("int")
+    yy = F.get(parts, 2).try_cast("int")
     year = F.when(yy > pivot, yy + 1900).otherwise(yy + 2000)
-    iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), day)
+    iso = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(shaped & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 

@@ -1,7 +1,7 @@
 """Breadth-first search, shortest paths and the drawable graph of a path.
 
 Search runs level by level as DataFrame joins (the level-synchronous model of Pregel,
-Malewicz et al., SIGMOD 2010); the driver only decides when to stop.
+Malewicz et al., SIGMOD 2010); the Spark driver only decides when to stop.
 
 * The undirected adjacency is built once, **salted for hubs** and hash-partitioned by
   ``(src, salt)``, then checkpointed with that partitioning. A hub's neighbour list is cut
