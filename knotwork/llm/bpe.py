@@ -201,13 +201,10 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", output: str = "ids
     @F.arrow_udf("binary")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = _memo(shared.value)
-        for column in columns:
-            out = []
-            for texts in text_slices(column):
-                split = [chunks(t) for t in texts]
-                known = memo.covering(split)
-                out += [b"".join(map(known.__getitem__, words)) for words in split]
-            yield pa.array(out, pa.binary())
+        for texts in (some for column in columns for some in text_slices(column)):
+            split = [chunks(t) for t in texts]
+            known = memo.covering(split)
+            yield pa.array([b"".join(map(known.__getitem__, words)) for words in split], pa.binary())
 
     return df.withColumn(output, ids(F.col(f"`{text}`")))
 
@@ -223,8 +220,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", output: str = "decod
     @F.arrow_udf("string")
     def joined(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text_of = _model(shared.value).text_of
-        for column in columns:
-            yield pa.array([" ".join(map(text_of.__getitem__, memoryview(v.as_buffer()).cast("I"))) if v.is_valid else ""
-                            for v in column], pa.string())
+        for some in (part for column in columns for part in text_slices(column)):
+            yield pa.array([" ".join(map(text_of.__getitem__, memoryview(v or b"").cast("I"))) for v in some], pa.string())
 
     return df.withColumn(output, joined(F.col(f"`{ids}`")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.llm import bpe, token_files
+from knotwork.llm import bpe, ngram_join, token_files, toxicity
 from knotwork.llm.words import tokenizer_json
 from knotwork.session import run_dir
 
@@ -36,3 +36,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return bpe.decode(encoded, model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents that share 85 % of their 4-word sequences.
+
+    Returns ``doc_id, n_shingles, component_id``, the last being the smallest linked document.
+    """
+    return ngram_join.near_duplicate_groups(_table(spark, data_dir, "documents"), n=4, similar=(85, 100)).select(
+        F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a third of the labels is held out to measure accuracy.
+
+    Returns ``doc_id, held_out, score, predicted``.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(toxicity.fold_of("doc_id", 3) != 1)
+    return toxicity.score(documents, toxicity.train(documents, labels)).select(
+        "doc_id", (toxicity.fold_of("doc_id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))

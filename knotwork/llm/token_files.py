@@ -79,7 +79,7 @@ def _library_memo(tokenizer: str) -> WordMemo:
             for found in model.encode_batch_fast(parts[start:start + 10_000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
-    return WordMemo(encode)
+    return WordMemo(encode, max_words=700_000)
 
 
 def write_token_files(df: DataFrame, path: str, tokenizer: str, *, end_id: int | None = None,

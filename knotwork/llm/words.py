@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str | None]]:
-    """Cut a column of texts into runs of about ``limit`` bytes; a longer text stands alone."""
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
+    """Cut a column of texts or binary values into runs of about ``limit`` bytes; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     runs = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(column)]
@@ -44,7 +44,7 @@ class WordMemo:
     memory does not grow with its input.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], max_words: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], max_words: int = 250_000):
         self.compute, self.max_words = compute, max_words
         self.known: dict[str, Any] = {}
 
