@@ -7,18 +7,27 @@ neighbours at the smallest of them. The rounds converge in O(log² n) to one sta
 component centred at its smallest node id, so long chains (a transit line) need far fewer
 rounds than label propagation, whose round count is the diameter.
 
-Each round is a grouped minimum and a join on the node id; adaptive execution splits the
-skewed join partitions of hubs. Every round is checkpointed to the shared folder.
+As components converge, nearly all rows point at a few roots. Both sides of each join are therefore
+stored tables without an aggregate above their shuffle: adaptive execution can then split the
+partition of such a root. The stored tables also cut the lineage, and a round that changes nothing ends the search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from knotwork.operators.joins import materialize
+from knotwork.session import run_dir
+
 
-MAX_ROUNDS = 200
+def _stored(df: DataFrame) -> tuple[DataFrame, tuple]:
+    """``df`` written to the shared folder, with its row count and a checksum that ignores row order."""
+    path, seen = run_dir(df.sparkSession, "components"), Observation(f"edges-{uuid.uuid4().hex}")
+    (df.observe(seen, F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*df.columns)).alias("checksum"))
+     .write.parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path), (seen.get["rows"], seen.get["checksum"])
 
 
 def _normalized(pairs: DataFrame) -> DataFrame:
@@ -27,17 +36,22 @@ def _normalized(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _smallest(e: DataFrame) -> DataFrame:
+    """The smallest smaller neighbour ``m`` of every node ``a`` that has one."""
+    return _stored(e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m")))[0]
+
+
 def _large_star(e: DataFrame) -> DataFrame:
-    # m(a): the smallest of a and its smaller neighbours; each edge (v, a) becomes (v, m(a)).
-    low = e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m"))
+    # Each edge (v, a) becomes (v, m(a)), with m(a) = a where a has no smaller neighbour.
+    low = _smallest(e)
     return (e.join(low, e["p"] == low["a"], "left")
             .select("v", F.coalesce(low["m"], e["p"]).alias("p"))
             .distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    # m(v): the smallest smaller neighbour of v; v and each such neighbour point at m(v).
-    low = e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m"))
+    # A node v and each of its smaller neighbours point at m(v).
+    low = _smallest(e)
     moved = (e.join(low, e["v"] == low["a"])
              .select(F.col("p").alias("v"), F.col("m").alias("p"))
              .where(F.col("v") != F.col("p")))
@@ -45,27 +59,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every pointed-at node is a root and every node points at most once."""
-    roots_pointing = e.join(e.select(F.col("v").alias("p")).distinct(), "p", "left_semi").limit(1).count()
-    if roots_pointing:
-        return False
-    return e.groupBy("v").count().where(F.col("count") > 1).limit(1).count() == 0
-
-
-def component_pointers(pairs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_pointers(pairs: DataFrame) -> DataFrame:
     """``(node_id, component_id)`` for every node that has an edge (component_id < node_id only).
 
     Nodes that are the smallest of their component do not appear; callers default them to
     themselves.
     """
-    e = materialize(_normalized(pairs))
-    for _ in range(max_rounds):
-        e = materialize(_small_star(materialize(_large_star(e))))
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    e, state = _stored(_normalized(pairs))
+    before = None
+    while state != before and state[0]:
+        before = state
+        e, state = _stored(_small_star(_stored(_large_star(e))[0]))
     return e.select(F.col("v").alias("node_id"), F.col("p").alias("component_id"))
 
 
