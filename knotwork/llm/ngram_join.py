@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from knotwork.llm.words import SLICE_BYTES, text_slices
 from knotwork.operators.components import component_pointers
 from knotwork.operators.joins import write_measured
 
+SetsOf = Callable[[list[bytes | None]], list[np.ndarray]]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CLASS_GROWTH = 1.3
 TASK_HASHES = 4_000_000  # n-gram hashes of one slice, 32 MB
@@ -134,7 +135,7 @@ def _set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
-def _sets_of(df: DataFrame, n: int, similar: tuple[int, int], key: str, text: str) -> DataFrame:
+def _sets_of(df: DataFrame, sets_of: SetsOf, similar: tuple[int, int], key: str, text: str) -> DataFrame:
     """``doc, size, node, keys`` of every document; ``node`` is null for an empty set.
 
     Within a task, only the first of equal sets carries keys.
@@ -144,7 +145,7 @@ def _sets_of(df: DataFrame, n: int, similar: tuple[int, int], key: str, text: st
         for batch in batches:
             start = 0
             for texts in text_slices(batch.column(1).cast(pa.binary())):
-                sets = ngram_sets(texts, n)
+                sets = sets_of(texts)
                 nodes = [_set_id(s) if len(s) else None for s in sets]
                 keys = []
                 for node, grams in zip(nodes, sets):
@@ -282,13 +283,13 @@ def _links(members: DataFrame, similar: tuple[int, int]) -> DataFrame:
             .mapInArrow(rows, "src long, dst long"))
 
 
-def _with_grams(df: DataFrame, wanted: DataFrame, count: int, n: int, key: str, text: str) -> DataFrame:
+def _with_grams(df: DataFrame, wanted: DataFrame, count: int, sets_of: SetsOf, key: str, text: str) -> DataFrame:
     """The n-gram hashes of one document for each row of ``wanted`` (``doc, node, block, slice``)."""
     @F.arrow_udf("binary")
     def grams(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.array([s.tobytes() for texts in text_slices(column.cast(pa.binary()), SLICE_BYTES)
-                            for s in ngram_sets(texts, n)], pa.binary())
+                            for s in sets_of(texts)], pa.binary())
 
     texts = df.select(F.col(f"`{key}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
     few = F.broadcast(wanted) if count <= BROADCAST_IDS else wanted
@@ -327,7 +328,17 @@ def near_duplicate_groups(df: DataFrame, *, n: int = 5, similar: tuple[int, int]
     leads to. Texts that are null or have no word have size 0 and stand alone. Rows with a null key
     get a null component unless a text like theirs has a key. Other columns don't matter.
     """
-    sets, _ = write_measured(_sets_of(df, n, similar, key, text), "ngram-sets")
+    return similar_set_groups(df, functools.partial(ngram_sets, n=n), similar=similar, key=key, text=text,
+                              task_hashes=task_hashes)
+
+
+def similar_set_groups(df: DataFrame, sets_of: SetsOf, *, similar: tuple[int, int], key: str, text: str,
+                       task_hashes: int = TASK_HASHES) -> DataFrame:
+    """The groups of :func:`near_duplicate_groups` for any sets of evenly spread 64-bit hashes.
+
+    ``sets_of`` gives the sorted distinct hashes of each UTF-8 text.
+    """
+    sets, _ = write_measured(_sets_of(df, sets_of, similar, key, text), "ngram-sets")
     by_key = sets.select(F.explode("keys").alias("key"), "node")
     before = F.expr("lag(node) OVER (PARTITION BY key ORDER BY node)")
     chained = (by_key.select("node", before.alias("before")).where("node != before")
@@ -342,12 +353,12 @@ def near_duplicate_groups(df: DataFrame, *, n: int = 5, similar: tuple[int, int]
     held, count = write_measured(
         held.join(total, "block").select("doc", "node", "block", "slices", F.expr("pmod(xxhash64(node), slices)").alias("slice")),
         "slices")
-    members = _with_grams(df, held.select("doc", "node", "block", "slice"), count, n, key, text)
+    members = _with_grams(df, held.select("doc", "node", "block", "slice"), count, sets_of, key, text)
     links, _ = write_measured(_links(members.select(
         F.xxhash64("block", "slice").alias("part"), "node", F.col("node").alias("label"), "grams"), similar), "links")
     cut, many = write_measured(held.where("slices > 1").select("doc", "node", "block", "slice"), "cut")
     if many:
-        links = _oversized(write_measured(_with_grams(df, cut, many, n, key, text), "grams")[0], links, similar)
+        links = _oversized(write_measured(_with_grams(df, cut, many, sets_of, key, text), "grams")[0], links, similar)
     joined = component_pointers(links).withColumnRenamed("node_id", "node")
     nodes = (sets.where("size > 0").groupBy("node").agg(F.min("doc").alias("first")).join(joined, "node", "left")
              .withColumn("group", F.coalesce("component_id", "node")))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.llm import bpe, ngram_join, token_files, toxicity
+from knotwork.llm import (bpe, html_text, language_id, mixing, ngram_join, quality_rules, spot_signatures,
+                          token_counts, token_files, toxicity)
+from knotwork.llm.toxicity import fold_of
 from knotwork.llm.words import tokenizer_json
 from knotwork.session import run_dir
 
+# Relative weights of siblings in the training mix; those not listed weigh 1.
+MIX_WEIGHTS = {"articles": 3.0, "long reads": 2.0, "articles/en": 2.0, "long reads/en": 2.0, "notes/en": 2.0}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -57,3 +62,58 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(documents, toxicity.train(documents, labels)).select(
         "doc_id", (toxicity.fold_of("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, an edited form of it, and the next document, and compare them.
+
+    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
+    """
+    return spot_signatures.compare_with_edits(_table(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and judge it by the quality rules."""
+    return quality_rules.judge(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_stop_words", "n_lines")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document; a quarter of them is held out from learning.
+
+    Returns ``doc_id, held_out, lang_pred, score``.
+    """
+    documents = _table(spark, data_dir, "documents")
+    model = language_id.train(documents.where(fold_of("doc_id", 4) != 2))
+    return language_id.predict(documents.select("doc_id", "text"), model).select(
+        "doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_totals(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Count every document's tokens under a unigram model: ``doc_id, n_tokens``, to plan budgets before tokenizing."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                     token_counts.piece_scores(vocabulary)).select("doc_id", "n_tokens")
+
+
+def text_form(text: str = "text") -> Column:
+    """The form of a text by its length, which stands for a domain where documents name none."""
+    length = F.char_length(F.coalesce(F.col(text), F.lit("")))
+    return F.when(length < 1_000, "notes").when(length < 10_000, "articles").otherwise("long reads")
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select documents for a training mix of half the corpus's words, with fixed weights for forms and languages.
+
+    Returns ``doc_id, domain, lang, source, copies``; scarce kinds of documents are used up to twice.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    mixed = mixing.mix(documents, {"domain": text_form(), "lang": F.col("lang"), "source": F.col("source")},
+                       weights=MIX_WEIGHTS, fraction=0.5, epochs=2, seed=1)
+    return mixed.select("doc_id", text_form().alias("domain"), "lang", "source", "copies")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page: ``page_id, url, text, n_chars``."""
+    return html_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

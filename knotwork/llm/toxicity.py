@@ -36,19 +36,19 @@ def words_of(text: str | None) -> set[str]:
 
 def ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of all words, and the word that each one is from."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    lengths = np.fromiter(map(len, words), np.int32, len(words)) + 2
     codes = np.frombuffer("".join(f" {w} " for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), lengths)
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))  # characters to the end of the word
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    left = np.repeat(np.cumsum(lengths, dtype=np.int32), lengths) - np.arange(len(codes), dtype=np.int32)  # characters to the end of the word
     value, buckets, owners = codes, [], []
     for n in range(2, max(LENGTHS) + 1):
         value = value[:-1] * np.uint64(0x100000001B3) + codes[n - 1:]
         if n in LENGTHS:
             inside = left[:len(value)] >= n
             mixed = (value[inside] ^ np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-            buckets.append(mixed >> np.uint64(64 - BUCKET_BITS))
+            buckets.append((mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
             owners.append(owner[:len(value)][inside])
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def fold_of(key: str, folds: int) -> Column:
@@ -77,10 +77,10 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 60, smoothing:
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(share / (1 - share)))
     number: dict[str, int] = {}
-    pairs = [(i, number.setdefault(w, len(number))) for i, t in enumerate(texts) for w in sorted(words_of(t))]
-    if not pairs or toxic.min() == toxic.max():
+    found = [np.array([number.setdefault(w, len(number)) for w in sorted(words_of(t))], np.int32) for t in texts]
+    if not number or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(size, np.float32), bias)
-    doc, word = np.array(pairs).T
+    doc, word = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, found))), np.concatenate(found)
     buckets, owners = ngram_buckets(list(number))
 
     def spread(per_word: np.ndarray) -> np.ndarray:
@@ -108,7 +108,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 60, smoothing:
     return ToxicityModel((learned[:-1] * ratio).astype(np.float32), float(learned[-1]))
 
 
-def train(documents: DataFrame, labels: DataFrame, *, limit: int = 8_000, key: str = "doc_id", text: str = "text",
+def train(documents: DataFrame, labels: DataFrame, *, limit: int = 4_000, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents, taken in the order of a hash of their key.
 
