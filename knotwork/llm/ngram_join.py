@@ -79,31 +79,37 @@ class Bins:
 
     Sizes fall into classes. A pair is looked for in the class of its smaller set, so a set has keys for its own
     class and for the lower ones that a similar smaller set may be in. Two sets of a pair differ in at
-    most ``d`` hashes. With ``k`` bins, at least ``k - d`` agree. Bins with fewer than two hashes
-    give no key, as a widespread phrase may stand alone there; so a set with ``k - d`` or more such
-    bins is binned again by another hash, until fewer are left. Both sets of a pair then share
-    a key no later than the first of them stops.
+    most ``d`` hashes. With ``k`` bins, at least ``k - d`` agree. Empty bins give no key, nor do bins with
+    one hash where sets are large enough, as a widespread phrase may stand alone there. So a set with
+    ``k - d`` or more such bins is binned again by another hash, until fewer are left. Both sets of a pair
+    then share a key no later than the first of them stops. Where sets are too small or too unlike for bins, the
+    lowest hashes are the keys.
     """
 
     def __init__(self, numerator: int, denominator: int):
         self.num, self.den = numerator, denominator
-        self.starts, self.tops, self.spare, self.bins = [1], [], [], []
+        self.starts, self.tops, self.spare, self.bins, self.least = [1], [], [], [], []
 
     def _grow(self, size: int) -> None:
-        while len(self.bins) == 0 or self.starts[-1] <= size:
+        while not self.bins or self.starts[-1] <= size:
             low = self.starts[-1]
             high = max(low, math.ceil(low * CLASS_GROWTH) - 1)
             differ = high * (self.den - self.num) // self.num
-            k = differ + 1
-            while differ and k < 4 * differ + 8:
-                thin = (1 - 1 / k) ** low + low / k * (1 - 1 / k) ** (low - 1)
-                if k * thin + 0.7 * math.sqrt(k * thin) <= k - differ - 1:
-                    break
-                k += 1
+            k, least = self._number_of_bins(low, differ) if differ else (0, 1)
             self.starts.append(high + 1)
             self.tops.append(high * self.den // self.num)
             self.spare.append(k - differ - 1)
-            self.bins.append(k if differ else 0)
+            self.bins.append(k)
+            self.least.append(least)
+
+    def _number_of_bins(self, size: int, differ: int) -> tuple[int, int]:
+        """The fewest bins of which enough are mostly well filled, and what counts as that; 0 where no number of bins will do."""
+        for least in (2, 1):
+            for k in range(differ + 1, 30 * differ + 30):
+                thin = k * ((1 - 1 / k) ** size + (least == 2) * size / k * (1 - 1 / k) ** (size - 1))
+                if thin + 0.7 * math.sqrt(thin) <= k - differ - 1:
+                    return k, least
+        return 1, 0
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """The keys of one set."""
@@ -112,10 +118,13 @@ class Bins:
         frame = int(np.searchsorted(self.starts, size, "right")) - 1
         while frame >= 0 and self.tops[frame] >= size:
             k, seed, ordered = self.bins[frame], 0, grams
+            if k and not self.least[frame]:  # similar sets share one of their lowest hashes
+                out.append(_mixed(grams[:size - -(-self.num * size // self.den) + 1] ^ np.uint64(frame * 64 + 63)))
+                k = 0
             while k:
                 edge = np.flatnonzero(np.diff((ordered >> np.uint64(32)) * np.uint64(k) >> np.uint64(32))) + 1
                 edge = np.concatenate(([0], edge))
-                filled = np.diff(np.append(edge, size)) > 1
+                filled = np.diff(np.append(edge, size)) >= self.least[frame]
                 content = np.add.reduceat(_mixed(ordered ^ np.uint64(frame * 64 + seed)), edge)
                 out.append(_mixed(content[filled] + np.uint64(frame * 64 + seed)))
                 if k - filled.sum() <= self.spare[frame]:

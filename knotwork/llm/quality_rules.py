@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-MEASURES = ("n_words", "word_chars", "n_stop_words", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
 WINDOW = 8  # words that make a repeated passage
 # Frequent function words in English, German, French and Spanish.
 STOP_WORDS = (
@@ -33,15 +33,17 @@ class Rule:
     low: float | None = None
     high: float | None = None
 
-    def holds(self) -> Column:
-        value = F.col(self.measure) / F.greatest(F.col(self.per), F.lit(1)) if self.per else F.col(self.measure)
+    def holds(self, measures: Column) -> Column:
+        value = measures[self.measure]
+        value = value / F.greatest(measures[self.per], F.lit(1)) if self.per else value
         return ((value >= self.low if self.low is not None else F.lit(True))
                 & (value <= self.high if self.high is not None else F.lit(True)))
 
 
 # Texts that fail one of these are too short, or repeat themselves.
 BASE = (Rule("n_words", low=20), Rule("n_repeat_words", "n_words", high=0.3))
-# Words of running text are neither very short nor very long, some of them are function words, and few symbols or repeated lines are among them.
+# Words of running text are neither very short nor very long, and some are function words; few symbols and
+# repeated lines are among them.
 RUNNING_TEXT = (
     Rule("word_chars", "n_words", low=2.5, high=12),
     Rule("n_symbols", "n_words", high=0.1),
@@ -50,53 +52,68 @@ RUNNING_TEXT = (
 )
 
 
-def all_hold(rules: tuple[Rule, ...]) -> Column:
-    """One boolean column for a whole table of rules."""
-    return functools.reduce(operator.and_, (rule.holds() for rule in rules), F.lit(True))
+def all_hold(rules: tuple[Rule, ...], measures: Column) -> Column:
+    """One boolean expression for a whole table of rules."""
+    return functools.reduce(operator.and_, (rule.holds(measures) for rule in rules), F.lit(True))
 
 
-def measure(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measures of each whole text; null counts as empty.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
+
+    A column of its own would not do: when a filter moves below a projection, each use is computed anew.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def repeated_words(words: Column) -> Column:
+    """How many words are inside passages of ``WINDOW`` words that occur twice or more."""
+    passages = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(1))),
+                           lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda s, k: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, k + 1) - s, F.lit(WINDOW))))
+        return F.aggregate(steps, F.lit(0), lambda total, n: total + n)
+
+    def starts(ordered: Column) -> Column:
+        same = F.filter(ordered, lambda s, k: F.coalesce(s["p"] == F.get(ordered, k - 1)["p"], F.lit(False))
+                        | F.coalesce(s["p"] == F.get(ordered, k + 1)["p"], F.lit(False)))
+        return F.sort_array(F.transform(same, lambda s: s["i"]))
+
+    # Few texts repeat a passage. Only these sort their passages to find where the equal ones are.
+    return let(passages, lambda found: F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
+        let(let(F.sort_array(F.transform(found, lambda p, i: F.struct(p.alias("p"), i.alias("i")))), starts), covered)))
+
+
+def measures(text: Column) -> Column:
+    """The measures of a whole text as one struct; null counts as empty.
 
     * ``n_words``, ``word_chars``: words between ASCII white space, and the characters in them;
     * ``n_stop_words``; ``n_symbols``: characters of ``#*$%&|<>``;
     * ``n_lines``, ``n_dup_lines``: lines with a word, and those equal to an earlier line;
     * ``n_repeat_words``: words inside passages of eight words that occur twice or more.
-
-    Columns already named so are replaced; all others are kept.
     """
-    kept = [c for c in df.columns if c not in MEASURES]
-    found = df.select(*(F.col(f"`{c}`") for c in kept), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
-    found = found.withColumns({
-        "_words": F.array_remove(F.split("_text", f"{SPACE}+"), ""),
-        "_lines": F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
-    found = found.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "_passages": F.expr(f"transform(sequence(1, greatest(size(_words) - {WINDOW - 1}, 1)), "
-                            f"i -> xxhash64(slice(_words, i, {WINDOW})))")})
-    # Few texts repeat a passage. Only these sort their passages to find where the equal ones are.
-    found = found.withColumn("_sorted", F.when(
-        F.size(F.array_distinct("_passages")) < F.size("_passages"),
-        F.sort_array(F.transform("_passages", lambda p, i: F.struct(p.alias("p"), i.alias("i"))))))
-    repeated = F.expr("filter(_sorted, (s, k) -> s.p = get(_sorted, k - 1).p OR s.p = get(_sorted, k + 1).p)")
-    found = found.withColumn("_starts", F.sort_array(F.transform(repeated, lambda s: s["i"])))
-    covered = F.expr(f"aggregate(transform(_starts, (s, k) -> least({WINDOW}, coalesce(get(_starts, k + 1) - s, {WINDOW}))), "
-                     "0L, (total, n) -> total + n)")
-    return found.select(
-        *(F.col(f"`{c}`") for c in kept), "n_words",
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.char_length(F.regexp_replace("_text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
-
-
-def judge(df: DataFrame, text: str = "text", base: tuple[Rule, ...] = BASE,
-          rules: tuple[Rule, ...] = RUNNING_TEXT) -> DataFrame:
-    """Add the measures, ``base_failed``, and ``kept``: whether a text passes the base and all other rules.
-
-    Null, empty and blank texts fail the base rules.
+    def of_parts(whole: Column, words: Column, lines: Column) -> Column:
+        return F.struct(*(value.cast("long").alias(name) for name, value in {
+            "n_words": F.size(words),
+            "word_chars": F.char_length(F.array_join(words, "")),
+            "n_symbols": F.char_length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": repeated_words(words),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+            "n_lines": F.size(lines)}.items()))
+
+    return let(F.coalesce(text, F.lit("")), lambda whole: let(
+        F.array_remove(F.split(whole, r"[\x20\x09-\x0D]+"), ""), lambda words: let(
+            F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+            lambda lines: of_parts(whole, words, lines))))
+
+
+def judge(df: DataFrame, text: str = "text", base: tuple[Rule, ...] = BASE, rules: tuple[Rule, ...] = RUNNING_TEXT,
+          output: str = "quality") -> DataFrame:
+    """Add a struct with the measures of each text, ``base_failed``, and ``kept``: whether it passes the base and all other rules.
+
+    Null, empty and blank texts fail the base rules. A column already named ``output`` is replaced; all others are kept.
     """
-    return measure(df.drop("base_failed", "kept"), text).withColumns(
-        {"base_failed": ~all_hold(base), "kept": all_hold(base + rules)})
+    return df.withColumn(output, let(measures(F.col(f"`{text}`")), lambda m: F.struct(
+        *(m[name].alias(name) for name in MEASURES), (~all_hold(base, m)).alias("base_failed"),
+        all_hold(base + rules, m).alias("kept"))))

@@ -73,10 +73,11 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document and judge it by the quality rules."""
-    return quality_rules.judge(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "n_stop_words", "n_lines")
+    """Measure every document and judge it by the quality rules.
+
+    Returns ``doc_id``, the measures, ``base_failed`` and ``kept``.
+    """
+    return quality_rules.judge(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
