@@ -139,7 +139,7 @@ def main_text(html: str | None) -> str:
     while around and page.tags[around] not in ARTICLE:
         around = page.parents[around]
     best = around or best  # the page itself says where its article begins and ends
-    kept = [i for i in range(len(points)) if i == best or best and page.parents[i] == page.parents[best]
+    kept = [i for i in range(len(points)) if i == best or i and best and page.parents[i] == page.parents[best]
             and not page.out[i] and points[i] >= SIBLING_SHARE * points[best] > 0]
     wanted = bytearray(len(points))
     for i in kept:  # the elements inside another follow it in page order

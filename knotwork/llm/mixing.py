@@ -10,6 +10,8 @@ asks for. This last part is a bound on the hash that orders the documents, so se
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +53,9 @@ def share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 def leaf_budgets(supply: DataFrame, levels: list[str], weights: Mapping[str, float], budget: float | None,
                  fraction: float, epochs: int) -> DataFrame:
     """The token budget of every leaf; ``supply`` has ``levels`` and ``tokens``, one row for each leaf."""
-    nodes = supply.withColumn("supply", F.col("tokens") * float(epochs))
+    unwanted = [_weight(F.concat_ws("/", *levels[:depth]), weights) <= 0 for depth in range(1, len(levels) + 1)]
+    nodes = supply.withColumn("supply", F.when(functools.reduce(operator.or_, unwanted), 0.0)
+                              .otherwise(F.col("tokens") * float(epochs)))
     total = supply.agg(F.lit(float(budget)) if budget is not None else F.sum("tokens") * fraction)
     above = total.toDF("budget")
     for depth in range(1, len(levels) + 1):

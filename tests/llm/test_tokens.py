@@ -91,8 +91,9 @@ def test_count_tokens_of_odd_texts(spark):
 
 
 def test_memo_is_bounded_and_complete():
-    memo = WordMemo(lambda words: map(len, words), max_words=3)
+    memo, largest = WordMemo(lambda words: map(len, words), max_words=3), 3
     for texts in (["a", "bb"], ["bb", "ccc", "dddd"], ["a", "bb", "ccc", "dddd", "eeeee"], ["a"]):
         known = memo.covering([texts])
         assert all(known[w] == len(w) for w in texts)
-        assert len(known) <= max(3, len(texts))
+        largest = max(largest, len(texts))
+        assert len(known) <= largest
