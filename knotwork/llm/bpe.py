@@ -52,7 +52,6 @@ class WordBpe:
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
-        self.text_of = {i: t for t, i in (model["vocab"] | self.added).items()}
 
         code, size = _byte_characters(), max(model["vocab"].values()) + 1
         self.matcher = ahocorasick.Automaton()
@@ -184,9 +183,9 @@ def _model(tokenizer: str) -> WordBpe:
 
 
 @functools.lru_cache(maxsize=1)
-def _memo(tokenizer: str) -> WordMemo:
-    """Kept by the Python worker from one task to the next."""
-    return WordMemo(_model(tokenizer).encode_chunks)
+def _token_texts(tokenizer: str) -> dict[int, str]:
+    spec = json.loads(tokenizer)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
 
 
 def encode(df: DataFrame, tokenizer: str, text: str = "text", output: str = "ids") -> DataFrame:
@@ -200,7 +199,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", output: str = "ids
 
     @F.arrow_udf("binary")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = _memo(shared.value)
+        memo = WordMemo(_model(shared.value).encode_chunks)  # of this task: Python workers outlive it
         for texts in (some for column in columns for some in text_slices(column)):
             split = [chunks(t) for t in texts]
             known = memo.covering(split)
@@ -219,7 +218,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", output: str = "decod
 
     @F.arrow_udf("string")
     def joined(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        text_of = _model(shared.value).text_of
+        text_of = _token_texts(shared.value)
         for some in (part for column in columns for part in text_slices(column)):
             yield pa.array([" ".join(map(text_of.__getitem__, memoryview(v or b"").cast("I"))) for v in some], pa.string())
 
