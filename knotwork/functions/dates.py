@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # English month abbreviations in calendar order; position + 1 is the month number.
 MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
-DATE_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
+DATE_PATTERN = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
 CENTURY_PIVOT = 20
 
 

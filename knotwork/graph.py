@@ -12,7 +12,9 @@ anti-joins edges against it, broadcasting it when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.joins import BROADCAST_ROWS, Bounded
@@ -40,9 +42,22 @@ class Graph:
     def spark(self) -> SparkSession:
         return self.nodes.sparkSession
 
-    @classmethod
-    def read_parquet(cls, spark: SparkSession, nodes_path: str, edges_path: str, **kw) -> "Graph":
-        return cls(spark.read.parquet(nodes_path), spark.read.parquet(edges_path), **kw)
+    def sql(self, query: str, **values) -> DataFrame:
+        """Run a read-only query over the views ``nodes`` and ``edges``.
+
+        ``values`` are bound to the markers ``:name`` in the text, so quotes in them are
+        harmless. The query stands in parentheses below the views, where only a SELECT is valid.
+        """
+        tables = {"nodes": self.nodes, "edges": self.edges}
+        views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+        try:
+            for name, df in tables.items():
+                df.createOrReplaceTempView(views[name])
+            scope = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+            return self.spark.sql(f"WITH {scope} SELECT * FROM (\n{query}\n)", args=values)
+        finally:  # the result is resolved and needs the views no more
+            for view in views.values():
+                self.spark.catalog.dropTempView(view)
 
     # -- scans -------------------------------------------------------------------------
 
@@ -120,12 +135,3 @@ class Graph:
         base = (self.nodes if nodes is None else nodes).select("node_id", *columns)
         return (base.join(self.degrees(), "node_id", "left")
                 .withColumn("degree", F.coalesce(F.col("degree"), F.lit(0).cast("bigint"))))
-
-
-def named(df: DataFrame, name: str, column: str = "name") -> DataFrame:
-    """Rows of ``df`` whose ``column`` equals ``name`` exactly."""
-    return df.where(F.col(column) == F.lit(name))
-
-
-def lit_col(value, dtype: str) -> Column:
-    return F.lit(value).cast(dtype)

@@ -38,7 +38,7 @@ def top_degree(g: Graph, label: str | None = None, k: int = 10) -> DataFrame:
                .limit(k))
     whole = g.nodes.join(F.broadcast(winners), "node_id", "inner")
     return (whole.select(*g.nodes.columns, "degree")
-            .orderBy(F.desc("degree"), F.asc("node_id")))
+            .orderBy(F.desc("degree"), F.asc("node_id")).limit(k))
 
 
 def top_degree_per_label(g: Graph, k: int = 10) -> DataFrame:

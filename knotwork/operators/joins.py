@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Rows of a narrow key table (a few longs) that may be broadcast: ~2M rows is tens of MB.
@@ -36,8 +36,8 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def write_measured(df: DataFrame, job: str = "table") -> tuple[DataFrame, int]:
-    """Write ``df`` to a fresh table in the shared folder, counting its rows on the way.
+def write_measured(df: DataFrame, job: str = "table", counted: str = "true") -> tuple[DataFrame, int]:
+    """Write ``df`` to a fresh table in the shared folder, counting its rows (or those ``counted``) on the way.
 
     One job: the count is observed while the rows are written, and the table read back has
     no lineage. Use :func:`materialize` instead where the output partitioning must be kept.
@@ -47,7 +47,7 @@ def write_measured(df: DataFrame, job: str = "table") -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = run_dir(spark, job)
     obs = Observation(f"rows-{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.observe(obs, F.count_if(F.expr(counted)).alias("rows")).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(obs.get["rows"])
 
 
@@ -61,10 +61,3 @@ class Bounded:
     def for_join(self) -> DataFrame:
         """The DataFrame, hinted for broadcast when its measured size allows it."""
         return F.broadcast(self.df) if self.small else self.df
-
-
-def join_checked(big: DataFrame, small: DataFrame, on: Column | str | list, how: str = "inner",
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only if it measures under ``max_rows``."""
-    side = Bounded(small, max_rows)
-    return big.join(side.for_join(), on, how)

@@ -52,11 +52,14 @@ def country_counts_all_labels(nodes: DataFrame, home: str = HOME_COUNTRY) -> Dat
 
 
 def country_counts_single(nodes: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
-    """Distinct nodes per ``(label, single country)`` after splitting and trimming the lists."""
+    """Nodes per ``(label, single country)`` after splitting and trimming the lists.
+
+    Node ids are unique and a node's list holds each country once, so rows are nodes.
+    """
     pieces = (nodes.where(F.col("countries").isNotNull())
-              .select("node_id", "label", F.explode(F.array_distinct(split_countries("countries"))).alias("country"))
+              .select("label", F.explode(F.array_distinct(split_countries("countries"))).alias("country"))
               .where(F.col("country") != F.lit(home)))
-    return pieces.groupBy("label", "country").agg(F.countDistinct("node_id").alias("count"))
+    return pieces.groupBy("label", "country").agg(F.count(F.lit(1)).alias("count"))
 
 
 # -- dates and activity -------------------------------------------------------------------

@@ -25,8 +25,7 @@ from __future__ import annotations
 import math
 import uuid
 
-
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from knotwork.operators.joins import BROADCAST_ROWS, Bounded, materialize, write_measured
@@ -220,7 +219,7 @@ def shortest_paths(adj: Adjacency, nodes: DataFrame, start_name: str, end_name:
     starts = Bounded(nodes.where(F.col("name") == F.lit(start_name)).select("node_id").distinct())
     ends = Bounded(nodes.where(F.col("name") == F.lit(end_name)).select("node_id").distinct())
     if starts.rows == 0 or ends.rows == 0:
-        return _with_names(_no_paths(nodes), nodes)
+        return with_names(_no_paths(nodes), nodes)
     if ends.rows <= starts.rows:
         found = bfs(adj, ends.df.select(F.col("node_id").alias("source_id"), "node_id"),
                     paths="prepend", targets=starts, max_hops=max_hops)
@@ -234,7 +233,7 @@ def shortest_paths(adj: Adjacency, nodes: DataFrame, start_name: str, end_name:
         paths = hits.select(F.col("source_id").alias("start_id"), F.col("node_id").alias("end_id"),
                             F.col("hops").cast("int").alias("hops"), F.col("path").alias("node_ids"))
     paths = paths.where(F.col("start_id") != F.col("end_id"))
-    return _with_names(paths, nodes)
+    return with_names(paths, nodes)
 
 
 def _no_paths(nodes: DataFrame) -> DataFrame:
@@ -242,7 +241,7 @@ def _no_paths(nodes: DataFrame) -> DataFrame:
                         F.lit(0).alias("hops"), F.array(F.col("node_id")).alias("node_ids")).where(F.lit(False))
 
 
-def _with_names(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+def with_names(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach ``node_names`` (same order as ``node_ids``, nulls kept) to each path."""
     steps = paths.select("start_id", "end_id", F.posexplode("node_ids").alias("pos", "node_id"))
     step_side = Bounded(steps, BROADCAST_ROWS)
@@ -263,15 +262,11 @@ def first_path(paths: DataFrame) -> DataFrame:
 
 def path_graph_vertices(paths: DataFrame) -> DataFrame:
     """Distinct names of each path, namesakes merged and all nulls one vertex."""
-    return (paths.select("start_id", "end_id", F.explode("node_names").alias("name"))
-            .distinct())
+    return paths.select("start_id", "end_id", F.explode(F.array_distinct("node_names")).alias("name"))
 
 
 def path_graph_edges(paths: DataFrame) -> DataFrame:
     """Distinct directed ``(from_name, to_name)`` steps of each path, keyed by name."""
-    steps = paths.select("start_id", "end_id", F.posexplode("node_names").alias("pos", "to_name"))
-    w = Window.partitionBy("start_id", "end_id").orderBy("pos")
-    return (steps.withColumn("from_name", F.lag("to_name").over(w))
-            .where(F.col("pos") > 0)
-            .select("start_id", "end_id", "from_name", "to_name")
-            .distinct())
+    later = F.slice("node_names", F.lit(2), F.greatest(F.size("node_names") - 1, F.lit(0)))
+    steps = F.transform(later, lambda name, i: F.struct(F.get("node_names", i).alias("from_name"), name.alias("to_name")))
+    return paths.select("start_id", "end_id", F.inline(F.array_distinct(steps)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from knotwork.operators import components as comp
 from knotwork.operators import traversal as tr
+from knotwork.operators.chains import chain_paths
 from knotwork.operators.joins import Bounded
 from knotwork.plans.tables import transit_graph
 
@@ -36,7 +37,7 @@ def shortest_path_typed(spark: SparkSession, data_dir: str, start: str = FIRST_I
                         end: str = LAST_INTERCHANGE) -> DataFrame:
     """Fewest-hop LINK-only path between the stations named ``start`` and ``end``."""
     g = transit_graph(spark, data_dir)
-    return tr.shortest_paths(tr.Adjacency.from_graph(g, TRACK), g.nodes, start, end)
+    return chain_paths(g.adjacency(TRACK), g.nodes, start, end)
 
 
 def shortest_path_shared_stop_names(spark: SparkSession, data_dir: str, start: str = SHARED_START,

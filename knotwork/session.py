@@ -3,7 +3,7 @@
 Everything iterative in this library (breadth-first search, connected components,
 streaming state) cuts its lineage by writing to the shared folder that the cluster names
 in ``spark.checkpoint.dir``. That setting is read from the session; only when it is unset
-(a laptop or a unit test) does :func:`shared_dir` pick a private folder of its own.
+does :func:`shared_dir` pick a private folder of its own, and only for a local session.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Root of the shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
-    When neither is set, a private folder is created once per context and registered as
-    the checkpoint folder, which is only suitable for local runs.
+    When neither is set, a local session gets a private folder, created once per context. On a
+    cluster each executor would write to its own disk there, so this raises an error instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         key = id(sc)
         if key not in _FALLBACK_ROOT:
             _FALLBACK_ROOT[key] = tempfile.mkdtemp(prefix="knotwork-shared-")

@@ -114,7 +114,7 @@ def nodes_loaded_daily(spark: SparkSession, nodes_source: str, out_dir: str, che
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Node rows per ingest day and label; late rows count in their own day."""
     nodes = read_stream(spark, nodes_source, GRAPH_NODES, max_files_per_trigger)
-    counts = (nodes.groupBy(F.to_date("loaded_at").alias("day"), "label")
+    counts = (nodes.groupBy(F.window("loaded_at", "1 day").start.cast("date").alias("day"), "label")
               .agg(F.count(F.lit(1)).alias("nodes")))
     return _keyed_counts(spark, counts, ["day", "label"], out_dir, checkpoint, "daily")
 

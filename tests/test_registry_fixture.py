@@ -64,7 +64,7 @@ def test_country_counts_single_splits_and_drops_home(spark, folder):
     ("5-Mar-99", datetime.date(1999, 3, 5)), ("1-JAN-21", datetime.date(1921, 1, 1)),
     ("1-JAN-20", datetime.date(2020, 1, 1)), ("29-FEB-00", datetime.date(2000, 2, 29)),
     ("29-FEB-01", None), ("31-FEB-06", None), ("1-Jan-2006", None), ("1-JAN-6", None),
-    ("", None), ("unknown", None), (None, None), (" 5-JUN-99", None), ("5-JUNE-99", None),
+    ("", None), ("unknown", None), (None, None), (" 5-JUN-99", None), ("5-JUN-99\n", None), ("5-JUN-99\r\n", None), ("5-JUNE-99", None),
 ])
 def test_parse_registry_date(spark, raw, expected):
     df = spark.createDataFrame([(raw,)], "raw string")
