@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from knotwork.functions import HOME_COUNTRY
+from knotwork.operators.joins import Bounded
 from knotwork.sources.schemas import GRAPH_EDGES, GRAPH_NODES
 from knotwork.streaming.tables import KeyedBatchTable
 
@@ -137,11 +138,13 @@ def watchlist_connections(spark: SparkSession, edges_source: str, nodes: DataFra
                           checkpoint: str, names: list[str] | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Append an alert for every counted relationship row at a node named on the watch list."""
-    watched = (nodes.where(F.col("name").isin(names or WATCHLIST))
-               .select(F.col("node_id"), F.col("name").alias("watched_name")))
+    watched = Bounded(nodes.where(F.col("name").isin(names or WATCHLIST))
+                      .select(F.col("node_id"), F.col("name").alias("watched_name")))
     edges = read_stream(spark, edges_source, GRAPH_EDGES, max_files_per_trigger)
-    alerts = (_ends(_counted(edges, nodes), "rel_type", "loaded_at")
-              .join(watched, "node_id")
+    # Few rows touch a watched node; only these are checked for a known node at their other end.
+    touching = _ends(edges, "rel_type", "loaded_at").join(watched.for_join(), "node_id")
+    known = nodes.select(F.col("node_id").alias("other_id")).distinct()
+    alerts = (touching.join(known, "other_id", "left_semi")
               .select(F.col("node_id").alias("watched_id"), "watched_name", "other_id", "rel_type", "loaded_at"))
     q = (alerts.writeStream.outputMode("append").format("parquet")
          .option("path", f"{out_dir}/alerts")
