@@ -5,8 +5,8 @@ Every pair of documents whose n-gram sets are similar enough takes effect. The s
 1. **Sets.** Each text becomes a sorted set of 64-bit n-gram hashes. Equal sets are one node.
 2. **Blocks.** The hash range is cut into ``k`` bins, ``k`` chosen so that two similar sets must agree
    on at least one well-filled bin: their difference is bounded, and each differing hash spoils one bin.
-   The content of a bin is a key. Nodes that share a key are chained, and the chains' connected components
-   are blocks. A similar pair never lies in two blocks, and texts that share a passage rarely share one.
+   The content of a bin is a key. Nodes that share a key are linked to the first of them, and the connected components of
+   these links are blocks. A similar pair never lies in two blocks, and texts that share a passage rarely share one.
 3. **Signature trees.** Inside a block, a binary tree holds for each node the OR of its sets' bitmaps and
    their range of sizes. A traversal of pairs of nodes drops a pair when the largest possible
    overlap is too small, or when all its sets are linked already. What is left is compared exactly.
@@ -349,10 +349,9 @@ def similar_set_groups(df: DataFrame, sets_of: SetsOf, *, similar: tuple[int, in
     """
     sets, _ = write_measured(_sets_of(df, sets_of, similar, key, text), "ngram-sets")
     by_key = sets.select(F.explode("keys").alias("key"), "node")
-    before = F.expr("lag(node) OVER (PARTITION BY key ORDER BY node)")
-    chained = (by_key.select("node", before.alias("before")).where("node != before")
-               .select(F.col("before").alias("src"), F.col("node").alias("dst")))
-    pointers = component_pointers(chained)
+    first = F.expr("first_value(node) OVER (PARTITION BY key ORDER BY node)")
+    stars = by_key.select(first.alias("src"), F.col("node").alias("dst")).where("src != dst")
+    pointers = component_pointers(stars)
     blocks = (pointers.select(F.col("node_id").alias("node"), F.col("component_id").alias("block"))
               .unionByName(pointers.select(F.col("component_id").alias("node"), F.col("component_id").alias("block")).distinct()))
     held = (sets.where("doc IS NOT NULL AND size > 0").select("node", "doc", "size").join(blocks, "node")
