@@ -74,38 +74,19 @@ def _library_memo(tokenizer: str) -> WordMemo:
     model.no_truncation()
     model.no_padding()
 
-    def ids_of(parts: list[str]) -> Iterator[bytes]:
+    def encode(parts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(parts), 10_000):
             for found in model.encode_batch_fast(parts[start:start + 10_000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
-    stems = WordMemo(ids_of, max_words=400_000)
-
-    def encode(parts: list[str]) -> Iterator[bytes]:
-        split = [_stem(part) for part in parts]
-        known = stems.covering(split)
-        return (b"".join(map(known.__getitem__, s)) for s in split)
-
-    return WordMemo(encode, max_words=400_000)
-
-
-def _stem(part: str) -> tuple[str, ...]:
-    """A plain word in lower case, without the full stop or comma after it: these are tokens of their own.
-
-    So a word that is known is known at the start and end of sentences too. All else stays as it is.
-    """
-    if not part.isascii() or "<" in part:
-        return (part,)
-    part = part.lower()
-    return (part[:-1], part[-1]) if part[-1] in ".," and part[-2:-1].isalpha() else (part,)
+    return WordMemo(encode, max_words=500_000)
 
 
 def write_token_files(df: DataFrame, path: str, tokenizer: str, *, end_id: int | None = None,
                       key: str = "doc_id", text: str = "text") -> None:
     """Tokenize whole texts with the tokenizers library and write them as a token table at ``path``.
 
-    ``tokenizer`` is the content of a tokenizer file that lower-cases texts, drops white space, and never joins
-    letters with punctuation.
+    ``tokenizer`` is the content of a tokenizer file whose pre-tokenizer drops white space.
     ``end_id`` is appended to each document. Null and empty texts have no other ids. Rows with equal keys are
     all written, side by side; a null key comes first. Other columns are not stored.
     An empty input gives a table without blocks.
