@@ -129,6 +129,15 @@ def test_training_mix_is_native(spark, sf0001):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    def text(name: str, grams: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(grams + 4))
+
+    rows = [(1, text("a", 100)), (2, text("a", 82)), (3, text("b", 100)), (4, text("b", 78))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {1, 3, 4}
+
+
 def test_pipeline_keeps_columns_and_whole_texts(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, texts = docs.columns, {r["doc_id"]: r["text"] for r in docs.collect()}
