@@ -2,7 +2,7 @@
 
 Each block of running text earns points for its length and commas, less the share of it that is links, and passes
 them to the elements around it. The element with the most points holds the article. Siblings that earned
-a good part of its points belong to it. Menus, forms, notices, comments and other surroundings are recognised by
+a good part of its points belong to it, and so do paragraphs of running text beside it and the headings above. Menus, forms, notices, comments and other surroundings are recognised by
 element, role or class, and have no part in this.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
                   "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
+PARAGRAPHS = frozenset("p blockquote pre".split())
 # An opening tag on the left ends an open element on the right, up to the nearest table, list or section.
 ENDS = {tag: frozenset({tag}) for tag in ("li", "option")} | {
     "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}), "td": frozenset({"td", "th"}), "th": frozenset({"td", "th"}),
@@ -35,6 +38,7 @@ ENDS = {tag: frozenset({tag}) for tag in ("li", "option")} | {
 SCOPES = frozenset("table ul ol dl select article main section div body html".split())
 SHORTEST_BLOCK = 25
 SIBLING_SHARE = 0.2
+LINK_SHARE = 0.25
 
 
 class _Page(HTMLParser):
@@ -43,7 +47,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["#page"], [0], [0]
-        self.out, self.linked, self.blocks = [False], [False], [0]
+        self.out, self.linked, self.heading, self.blocks = [False], [False], [False], [0]
         self.open = [0]
         self.texts: list[tuple[int, str]] = []
 
@@ -75,6 +79,7 @@ class _Page(HTMLParser):
         self.ends.append(i)
         self.out.append(self.out[parent] or self._surrounding(tag, attrs))
         self.linked.append(self.linked[parent] or tag == "a")
+        self.heading.append(self.heading[parent] or tag in HEADINGS)
         self.blocks.append(self.blocks[parent] if tag in INLINE else i)
         self.open.append(i)
 
@@ -123,6 +128,32 @@ def _points(page: _Page) -> list[float]:
     return points
 
 
+def _article_parts(page: _Page, points: list[float], best: int) -> list[int]:
+    """The element ``best`` and those of its siblings that belong to the article.
+
+    Paragraphs and headings pass their points on, so their own length and share of links decide. A heading may be
+    short, but must stand above another part.
+    """
+    if not best:
+        return [best]
+    sizes = [0] * len(points)
+    for i, text in page.texts:
+        sizes[i] += len(text.strip())
+    total, linked, heading = (list(accumulate(x, initial=0)) for x in (
+        sizes, map(int.__mul__, sizes, page.linked), map(int.__mul__, sizes, page.heading)))
+    parts: list[int] = []
+    for i in range(page.ends[page.parents[best]], page.parents[best], -1):
+        if page.parents[i] != page.parents[best] or page.out[i]:
+            continue
+        size, links, titles = (x[page.ends[i] + 1] - x[i] for x in (total, linked, heading))
+        if i == best or points[i] >= SIBLING_SHARE * points[best] > 0:
+            parts.append(i)
+        elif size and links <= LINK_SHARE * size and (
+                parts if titles == size else page.tags[i] in PARAGRAPHS and size >= SHORTEST_BLOCK):
+            parts.append(i)
+    return parts
+
+
 def main_text(html: str | None) -> str:
     """The text of the page's article, with white space and breaks between blocks turned into single spaces.
 
@@ -139,10 +170,8 @@ def main_text(html: str | None) -> str:
     while around and page.tags[around] not in ARTICLE:
         around = page.parents[around]
     best = around or best  # the page itself says where its article begins and ends
-    kept = [i for i in range(len(points)) if i == best or i and best and page.parents[i] == page.parents[best]
-            and not page.out[i] and points[i] >= SIBLING_SHARE * points[best] > 0]
     wanted = bytearray(len(points))
-    for i in kept:  # the elements inside another follow it in page order
+    for i in _article_parts(page, points, best):  # the elements inside another follow it in page order
         wanted[i:page.ends[i] + 1] = b"\1" * (page.ends[i] + 1 - i)
     return " ".join("".join(text for i, text in page.texts if wanted[i]).split())
 

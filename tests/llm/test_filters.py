@@ -107,6 +107,10 @@ ARTICLE_TEXT = "A first paragraph, long enough to count, with commas. And a seco
     (f"<div id=main-text>{ARTICLE}</div><div class='user-comments'><p>I liked this, really, a lot, thank you very much.</p></div>", ARTICLE_TEXT),
     (f"<script>var a='</p><p>no, no, no, no, no, no, no, no';</script><!-- no --><div>{ARTICLE}", ARTICLE_TEXT),
     (f"<div><ul><li><a>one long link, to somewhere else, far away</a></ul></div><div>{ARTICLE}</div>", ARTICLE_TEXT),
+    (f"<div><h1>Title</h1><p>A lead of some length, without links.</p><div>{ARTICLE * 3}</div><h3>More</h3><p><a>Another page, that is only linked</a></p></div>",
+     " ".join(["Title A lead of some length, without links."] + [ARTICLE_TEXT] * 3)),
+    (f"<main><h1>Title</h1><article>{ARTICLE}</article></main>", f"Title {ARTICLE_TEXT}"),
+    (f"<main><header><h1>Title</h1></header><article>{ARTICLE}</article></main>", f"Title {ARTICLE_TEXT}"),
     ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_main_text(html, text):
