@@ -3,7 +3,7 @@
 Each block of running text earns points for its length and commas, less the share of it that is links, and passes
 them to the elements around it. The element with the most points holds the article. Siblings that earned
 a good part of its points belong to it, and so do paragraphs of running text beside it and the headings above. Menus, forms, notices, comments and other surroundings are recognised by
-element, role or class, and have no part in this.
+element, role or class, and have no part in this. A class or id doesn't count on an element that wraps the article itself.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ ROLES = frozenset("navigation banner contentinfo complementary search dialog ale
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
                   "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+REPLIES = frozenset("comment comments disqus replies".split())
 ARTICLE = frozenset({"article", "main"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
 PARAGRAPHS = frozenset("p blockquote pre".split())
@@ -48,6 +49,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["#page"], [0], [0]
         self.out, self.linked, self.heading, self.blocks = [False], [False], [False], [0]
+        self.named, self.reply, self.articles = [False], [False], [0]
         self.open = [0]
         self.texts: list[tuple[int, str]] = []
 
@@ -59,8 +61,7 @@ class _Page(HTMLParser):
         for name, value in attrs:
             value = (value or "").lower()
             if (name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES
-                    or name == "style" and "display:none" in value.replace(" ", "")
-                    or name in ("class", "id") and not NAMES.isdisjoint(re.split(r"[\s_-]+", value))):
+                    or name == "style" and "display:none" in value.replace(" ", "")):
                 return True
         return False
 
@@ -78,6 +79,10 @@ class _Page(HTMLParser):
         self.parents.append(parent)
         self.ends.append(i)
         self.out.append(self.out[parent] or self._surrounding(tag, attrs))
+        names = {part for name, value in attrs if name in ("class", "id") for part in re.split(r"[\s_-]+", (value or "").lower())}
+        self.named.append(tag not in ("html", "body") and tag not in ARTICLE and not NAMES.isdisjoint(names))
+        self.reply.append(self.reply[parent] or not REPLIES.isdisjoint(names))
+        self.articles.append(i if tag in ARTICLE else self.articles[parent])
         self.linked.append(self.linked[parent] or tag == "a")
         self.heading.append(self.heading[parent] or tag in HEADINGS)
         self.blocks.append(self.blocks[parent] if tag in INLINE else i)
@@ -107,6 +112,39 @@ class _Page(HTMLParser):
         self.close()
         for i in self.open:
             self.ends[i] = len(self.tags) - 1
+        if any(self.named):
+            self._leave_out_named()
+
+    def _leave_out_named(self) -> None:
+        """Leave out what a class or id names as surroundings, unless it holds the main article or most of the running text.
+
+        The main article is the ``article`` or ``main`` with the most running text of its own. Readers' replies
+        can be longer than what they reply to, so they count only on a page without other running text.
+        """
+        n = len(self.tags)
+        length, sizes = [0] * n, [0] * n
+        for i, text in self.texts:
+            size = len(text.strip())
+            sizes[i] += size
+            length[self.blocks[i]] += size
+        running = [size * (length[block] >= SHORTEST_BLOCK and not link) for size, block, link in zip(sizes, self.blocks, self.linked)]
+        own = [size * (not reply) for size, reply in zip(running, self.reply)]
+        weights = own if any(own) else running if any(running) else sizes
+        articles: dict[int, list[int]] = {}
+        for i in range(n):
+            if sizes[i] and self.articles[i]:
+                of = articles.setdefault(self.articles[i], [0, 0])
+                of[0] += weights[i]
+                of[1] += sizes[i]
+        main = max(articles, key=articles.__getitem__, default=0)
+        until = list(accumulate(weights, initial=0))
+        half = (until[self.ends[main] + 1] - until[main]) / 2
+        for i in range(1, n):
+            if self.named[i] and not self.out[i]:
+                stop = self.ends[i] + 1
+                if not (i < main < stop or main < i <= self.ends[main] and until[stop] - until[i] > half):
+                    self.out[i:stop] = [True] * (stop - i)
+        self.texts = [(i, text) for i, text in self.texts if text == " " or not self.out[i]]
 
 
 def _points(page: _Page) -> list[float]:

@@ -111,6 +111,13 @@ ARTICLE_TEXT = "A first paragraph, long enough to count, with commas. And a seco
      " ".join(["Title A lead of some length, without links."] + [ARTICLE_TEXT] * 3)),
     (f"<main><h1>Title</h1><article>{ARTICLE}</article></main>", f"Title {ARTICLE_TEXT}"),
     (f"<main><header><h1>Title</h1></header><article>{ARTICLE}</article></main>", f"Title {ARTICLE_TEXT}"),
+    (f"<div class='layout has-sidebar'><article>{ARTICLE}</article><div class=sidebar>A word about us, and what we do here.</div></div>", ARTICLE_TEXT),
+    (f"<div class='layout has-sidebar'><main><h1>Title</h1>{ARTICLE}</main></div>", f"Title {ARTICLE_TEXT}"),
+    (f"<div id=content-with-sidebar>{ARTICLE}</div><div class=ad>Buy two of these, and get one for free.</div>", ARTICLE_TEXT),
+    (f"<main><div class=no-banner><article>{ARTICLE}</article></div></main>", ARTICLE_TEXT),
+    (f"<article>{ARTICLE}</article><div class=comments>{'<article><p>I liked this, really, a lot, thank you.</p></article>' * 9}</div>", ARTICLE_TEXT),
+    (f"<div>{ARTICLE}</div><div class=comments>{'<p>I liked this, really, a lot, thank you very much.</p>' * 9}</div>", ARTICLE_TEXT),
+    ("<div class=has-sidebar>" * 5000 + "deep", "deep"),
     ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_main_text(html, text):
