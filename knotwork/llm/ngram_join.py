@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.words import SLICE_BYTES, text_slices
 from knotwork.operators.components import component_pointers
-from knotwork.operators.joins import write_measured
+from knotwork.operators.joins import Bounded, write_measured
 
 SetsOf = Callable[[list[bytes | None]], list[np.ndarray]]
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -264,6 +264,17 @@ class SignatureTree:
         return self.links
 
 
+def _stars(sets: DataFrame) -> DataFrame:
+    """``src, dst``: the smallest node of each key with every other node of that key.
+
+    The smallest nodes are a stored table, so that the rows of a common key can be joined in many tasks.
+    """
+    by_key = sets.select(F.explode("keys").alias("key"), "node")
+    first = Bounded(by_key.groupBy("key").agg(F.min("node").alias("src"), F.max("node").alias("last")).where("src != last")
+                    .select("key", "src"), BROADCAST_IDS)
+    return by_key.join(first.for_join(), "key").select("src", F.col("node").alias("dst")).where("src != dst")
+
+
 def _links(members: DataFrame, similar: tuple[int, int]) -> DataFrame:
     """``src, dst`` between nodes of the same part; ``members``: ``part, node, label, grams``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -348,10 +359,7 @@ def similar_set_groups(df: DataFrame, sets_of: SetsOf, *, similar: tuple[int, in
     ``sets_of`` gives the sorted distinct hashes of each UTF-8 text.
     """
     sets, _ = write_measured(_sets_of(df, sets_of, similar, key, text), "ngram-sets")
-    by_key = sets.select(F.explode("keys").alias("key"), "node")
-    first = F.expr("first_value(node) OVER (PARTITION BY key ORDER BY node)")
-    stars = by_key.select(first.alias("src"), F.col("node").alias("dst")).where("src != dst")
-    pointers = component_pointers(stars)
+    pointers = component_pointers(_stars(sets))
     blocks = (pointers.select(F.col("node_id").alias("node"), F.col("component_id").alias("block"))
               .unionByName(pointers.select(F.col("component_id").alias("node"), F.col("component_id").alias("block")).distinct()))
     held = (sets.where("doc IS NOT NULL AND size > 0").select("node", "doc", "size").join(blocks, "node")

@@ -60,6 +60,16 @@ def test_similar_sets_always_share_a_key():
                 assert 100 * common < 85 * (len(a) + len(b) - common) or np.intersect1d(bins.keys(a), bins.keys(b)).size
 
 
+@pytest.mark.parametrize("broadcast", [500_000, 0])
+def test_sets_of_a_common_key_are_linked_in_many_tasks(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(ngram_join, "BROADCAST_IDS", broadcast)
+    sets = spark.createDataFrame([(i, [7, 100 + i // 2]) for i in range(-5, 50)] + [(99, None), (98, [1])], "node long, keys array<long>")
+    stars = ngram_join._stars(sets)
+    assert "Window" not in stars._jdf.queryExecution().executedPlan().toString()
+    pairs = {(-5, i) for i in range(-4, 50)} | {(i, i + 1) for i in range(-4, 50, 2)}
+    assert {tuple(r) for r in stars.collect()} == pairs
+
+
 def test_near_duplicates_of_empty_and_keyless_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicate_groups(empty).count() == 0
