@@ -81,8 +81,8 @@ def as_text(found: np.ndarray) -> str:
 def near_duplicates(df: DataFrame, similar: tuple[int, int] = (80, 100), key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints have a Jaccard similarity of ``similar`` or more.
 
-    Returns ``doc, size, component`` as :func:`ngram_join.near_duplicate_groups` does: sets are partitioned by their
-    length and compared only where length and common signatures allow the similarity.
+    Returns ``doc, size, component`` as :func:`ngram_join.near_duplicate_groups` does, and finds the groups by the
+    same signature trees.
     """
     def sets(texts: list[bytes | None]) -> list[np.ndarray]:
         words = [WORD.findall(t.decode().lower()) if t else [] for t in texts]
