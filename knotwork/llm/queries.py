@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.llm import (bpe, html_text, language_id, mixing, ngram_join, quality_rules, spot_signatures,
+from knotwork.llm import (bpe, conversation_trie, html_text, language_id, mixing, ngram_join, quality_rules, spot_signatures,
                           token_counts, token_files, toxicity)
 from knotwork.llm.toxicity import fold_of
 from knotwork.llm.words import tokenizer_json
@@ -118,3 +118,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page: ``page_id, url, text, n_chars``."""
     return html_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of beginnings that conversations share, each first rebuilt with the opening of the first of its hundred.
+
+    Returns the columns of :func:`conversation_trie.prefix_trie`.
+    """
+    conv = F.col("conv_id")
+    return conversation_trie.prefix_trie(_table(spark, data_dir, "conversations"), lender=conv - conv % 100,
+                                         borrowed=F.crc32(conv.cast("string").cast("binary")) % 6)
