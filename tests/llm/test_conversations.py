@@ -10,7 +10,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from knotwork.llm import conversation_trie, queries
+from knotwork.llm import conversation_trie
 
 
 def plain_tree(rows: list[tuple]) -> list[tuple]:
@@ -68,9 +68,9 @@ def test_tree_equals_rebuilding_all_conversations(spark, seed):
     assert found_tree(rebuilt_tree(df)) == plain_tree(rows)
 
 
-def test_query_equals_rebuilding_all_conversations(spark, sf001):
-    rows = spark.read.parquet(os.path.join(sf001, "conversations.parquet")).select("conv_id", "turn", "role", "text").collect()
-    assert found_tree(queries.shared_beginnings(spark, sf001)) == plain_tree([tuple(r) for r in rows])
+def test_tree_of_a_whole_table_equals_rebuilding_all_conversations(spark, sf001):
+    df = spark.read.parquet(os.path.join(sf001, "conversations.parquet"))
+    assert found_tree(rebuilt_tree(df)) == plain_tree([tuple(r) for r in df.select("conv_id", "turn", "role", "text").collect()])
 
 
 def test_conversations_may_stay_as_they_are_and_none_give_no_root(spark):
