@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.llm import (bpe, html_text, language_id, mixing, ngram_join, quality_rules, spot_signatures,
-                          token_counts, token_files, toxicity)
+from knotwork.llm import (bpe, html_text, language_id, mixing, ngram_join, personal_data, quality_rules,
+                          spot_signatures, token_counts, token_files, toxicity)
 from knotwork.llm.toxicity import fold_of
 from knotwork.llm.words import tokenizer_json
 from knotwork.session import run_dir
@@ -118,3 +118,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page: ``page_id, url, text, n_chars``."""
     return html_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document.
+
+    Returns ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans``. The counts and the digest cover what is written in the usual
+    way; ``spans`` lists all personal data as ``kind:start:end``, joined by commas.
+    """
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    usual = F.filter("spans", lambda s: s["usual"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(usual, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(usual), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
