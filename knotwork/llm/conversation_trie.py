@@ -99,6 +99,7 @@ def _products(digested: DataFrame, base: int) -> DataFrame:
                 place, value, total = place + before[1], (before[2] * pow(base, place, PRIME) + value) % PRIME, total + before[3]
         before = (row["last"], place, value, total)
     turns = table.drop("shard")
+    names = turns.columns
     if not carried:
         return turns
 
@@ -108,7 +109,7 @@ def _products(digested: DataFrame, base: int) -> DataFrame:
             high, low = _halves([(int.from_bytes(b) * pow(base, place, PRIME) + v) % PRIME for v, place, b in parts])
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], pc.add(batch["place"], batch["place_before"]), high, low, batch["turn_high"],
-                 batch["turn_low"], batch["chars"], pc.add(batch["total"], batch["total_before"])], turns.columns)
+                 batch["turn_low"], batch["chars"], pc.add(batch["total"], batch["total_before"])], names)
 
     starts = F.broadcast(table.sparkSession.createDataFrame(
         carried, "shard int, conv_id long, place_before long, value_before binary, total_before long"))

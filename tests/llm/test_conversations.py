@@ -61,11 +61,15 @@ def made_up_chats(seed: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_tree_equals_rebuilding_all_conversations(spark, seed):
-    rows = made_up_chats(seed)
+@pytest.mark.parametrize("seed, merged", [(1, "true"), (2, "false")])
+def test_tree_equals_rebuilding_all_conversations(spark, seed, merged):
+    rows, setting = made_up_chats(seed), "spark.sql.adaptive.coalescePartitions.enabled"
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("high", F.lit("clash"))
-    assert found_tree(rebuilt_tree(df)) == plain_tree(rows)
+    spark.conf.set(setting, merged)  # unless small partitions are merged, the long chat lies in several
+    try:
+        assert found_tree(rebuilt_tree(df)) == plain_tree(rows)
+    finally:
+        spark.conf.unset(setting)
 
 
 def test_tree_of_a_whole_table_equals_rebuilding_all_conversations(spark, sf001):
