@@ -223,3 +223,31 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", output: str = "decod
             yield pa.array([" ".join(map(text_of.__getitem__, memoryview(v or b"").cast("I"))) for v in some], pa.string())
 
     return df.withColumn(output, joined(F.col(f"`{ids}`")))
+
+
+def round_trip(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add what :func:`encode` and then :func:`decode` would, in one step.
+
+    Each distinct part of a text is encoded and decoded once. A task needs a single Python worker for both, and half of the memory.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        text_of, encoder = _token_texts(shared.value), _model(shared.value)
+
+        def there_and_back(parts: list[str]) -> Iterator[tuple[bytes, str]]:
+            for found in encoder.encode_chunks(parts):
+                yield found, " ".join(map(text_of.__getitem__, memoryview(found).cast("I")))
+
+        memo = WordMemo(there_and_back)  # of this task: Python workers outlive it
+        for texts in (some for column in columns for some in text_slices(column)):
+            split = [chunks(t) for t in texts]
+            known = memo.covering(split)
+            found = [[known[w] for w in words if known[w][0]] for words in split]
+            yield pa.StructArray.from_arrays([pa.array([b"".join(i for i, _ in f) for f in found], pa.binary()),
+                                              pa.array([" ".join(t for _, t in f) for f in found], pa.string())], ["ids", "decoded"])
+
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in (ids.lower(), decoded.lower())]
+    found = df.select(F.struct(*kept).alias("row"), both(F.col(f"`{text}`")).alias("both"))
+    return found.select("row.*", F.col("both.ids").alias(ids), F.col("both.decoded").alias(decoded))

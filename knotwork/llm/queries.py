@@ -37,8 +37,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     Returns ``doc_id, n_tokens`` and the SHA-256 digests of the ids and of the decoded text.
     """
     model = tokenizer_json(tokenizer)
-    encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return bpe.decode(encoded, model).select(
+    return bpe.round_trip(_table(spark, data_dir, "documents").select("doc_id", "text"), model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

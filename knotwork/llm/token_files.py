@@ -15,18 +15,21 @@ id ``i`` is found at bit ``i * bits`` without unpacking what is before it.
 from __future__ import annotations
 
 import functools
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.llm.words import WordMemo, chunks, text_slices
+from knotwork.llm.words import arrow_slices
 
 BLOCK_IDS = 1 << 18
+ENDS = ["", ",", "."]  # what may follow a word and is looked up apart from it
 BLOCKS = ("shard int, first long, n_ids long, bits int, packed binary, keys array<long>, lengths array<long>")
 
 
@@ -64,22 +67,86 @@ def unpack(packed: bytes, bits: int, count: int, start: int = 0) -> np.ndarray:
     return ids.reshape(-1)[start - skip * 64:][:count]
 
 
-@functools.lru_cache(maxsize=1)
-def _library_memo(tokenizer: str) -> WordMemo:
-    """Ids of parts of texts from the tokenizers library, kept by the Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    from tokenizers import Tokenizer
+class IdTable:
+    """Token ids of the words of texts, looked up and put together in bulk.
 
-    model = Tokenizer.from_str(tokenizer)
-    model.no_truncation()
-    model.no_padding()
+    ``tokenizer`` is the content of a tokenizer file that drops white space, as :func:`words.chunks` asks for. A word is encoded when it is
+    met for the first time. With more than ``max_words``, the table starts anew, so its memory is bounded.
+    """
 
-    def encode(parts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(parts), 10_000):
-            for found in model.encode_batch_fast(parts[start:start + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+    def __init__(self, tokenizer: str, max_words: int = 700_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        from tokenizers import Tokenizer
+
+        self.model, self.max_words = Tokenizer.from_str(tokenizer), max_words
+        self.model.no_truncation()
+        self.model.no_padding()
+        spec = json.loads(tokenizer)
+        self.lowers = "Lowercase" in json.dumps(spec["normalizer"])
+        self.ends_word = np.zeros(self.model.get_vocab_size(), bool)
+        if suffix := spec["model"].get("end_of_word_suffix"):
+            self.ends_word[[i for token, i in self.model.get_vocab().items() if token.endswith(suffix)]] = True
+        self._clear()
+
+    def _clear(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.ids, self.stops = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._learn(ENDS)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add new words. Those made of letters are encoded in runs, as each call costs time, and cut where a word ends."""
+        runs = [[w for w in words if w.isalpha()]]
+        runs = [runs[0][i:i + 200] for i in range(0, len(runs[0]), 200)]
+        found, order, rest = [], [], [w for w in words if not w.isalpha()]
+        for run, e in zip(runs, self.model.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(e.ids, np.uint32)
+            stops = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(stops) == len(run):
+                found.append((ids, np.diff(stops, prepend=0)))
+                order += run
+            else:  # a word of this run has other marks once it is normalized, or tokens don't mark ends
+                rest += run
+        alone = [e.ids for e in self.model.encode_batch_fast(rest, add_special_tokens=False)]
+        found.append((np.array([i for ids in alone for i in ids], np.uint32), np.array([len(ids) for ids in alone], np.int64)))
+        self.rows.update(zip(order + rest, range(len(self.rows), len(self.rows) + len(words))))
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(np.concatenate([sizes for _, sizes in found]))])
+
+    def _halves(self, parts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Words and the numbers of their ends in ``ENDS``.
+
+        ``Word,`` has the ids of ``word`` and of the comma, so each word is encoded once, whatever its case and what follows.
+        """
+        special = pc.match_substring(parts, "<")  # special tokens are written with it, and case matters in them
+        lower = pc.if_else(special, parts, pc.ascii_lower(parts)) if self.lowers else parts
+        ended = pc.match_substring_regex(lower, "[A-Za-z][,.]$")
+        return (pc.if_else(ended, pc.utf8_slice_codeunits(lower, 0, -1), lower),
+                pc.index_in(pc.if_else(ended, pc.utf8_slice_codeunits(lower, -1), ""), pa.array(ENDS)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has; null has none."""
+        parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = parts.values.dictionary_encode()
+        words, ends = self._halves(coded.dictionary)
+        words = words.to_pylist()
+        missing = list({w for w in words if w not in self.rows})
+        if len(self.rows) + len(missing) > self.max_words:
+            self._clear()
+            missing = list(set(words) - self.rows.keys())
+        if missing:
+            self._learn(missing)
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        row = np.stack([rows, ends.to_numpy(zero_copy_only=False)], axis=1)[coded.indices.to_numpy()].reshape(-1)
+        starts = self.stops[row]
+        sizes = self.stops[row + 1] - starts
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], sizes)]
+        return ids, np.diff(before[2 * parts.offsets.to_numpy()])
 
-    return WordMemo(encode, max_words=500_000)
+
+@functools.lru_cache(maxsize=1)
+def _id_table(tokenizer: str) -> IdTable:
+    return IdTable(tokenizer)  # kept by the Python worker for its next tasks
 
 
 def write_token_files(df: DataFrame, path: str, tokenizer: str, *, end_id: int | None = None,
@@ -95,32 +162,31 @@ def write_token_files(df: DataFrame, path: str, tokenizer: str, *, end_id: int |
 
     bits = bits_for(max(Tokenizer.from_str(tokenizer).get_vocab_size(), (end_id or 0) + 1))
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
-    end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, shard, first = _library_memo(shared.value), TaskContext.get().partitionId(), 0
-        keys: list[int | None] = []
-        texts: list[bytes] = []
+        table, shard, first = _id_table(shared.value), TaskContext.get().partitionId(), 0
+        keys, lengths, ids = [], [], []
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            row = {"shard": shard, "first": first, "n_ids": len(ids), "bits": bits, "packed": pack(ids, bits),
-                   "keys": keys, "lengths": [len(t) // 4 for t in texts]}
-            return pa.RecordBatch.from_pylist([row], schema)
+            whole = np.concatenate(ids)
+            row = {"shard": shard, "first": first, "n_ids": len(whole), "bits": bits, "packed": pack(whole, bits),
+                   "keys": np.concatenate(keys), "lengths": np.concatenate(lengths)}
+            return pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
 
         for batch in batches:
             done = 0
-            for some in text_slices(batch.column(1)):
-                split = [chunks(t) for t in some]
-                known = memo.covering(split)
-                for i, words in enumerate(split, done):
-                    keys.append(batch.column(0)[i].as_py())
-                    texts.append(b"".join(map(known.__getitem__, words)) + end)
-                done += len(some)
-                if sum(map(len, texts)) >= 4 * BLOCK_IDS:
+            for texts in arrow_slices(batch.column(1)):
+                found, counts = table.encode(texts)
+                if end_id is not None:
+                    found, counts = np.insert(found, np.cumsum(counts), end_id), counts + 1
+                keys.append(np.array(batch.column(0).slice(done, len(texts)).to_pylist(), object))
+                ids.append(found)
+                lengths.append(counts)
+                done += len(texts)
+                if sum(map(len, ids)) >= BLOCK_IDS:
                     yield block()
-                    first += sum(map(len, texts)) // 4
-                    keys, texts = [], []
+                    first += sum(map(len, ids))
+                    keys, lengths, ids = [], [], []
         if keys:
             yield block()
 

@@ -18,14 +18,19 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
+def arrow_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a column of texts or binary values into runs of about ``limit`` bytes; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     runs = np.cumsum(sizes, dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(column)]
     for start, stop in zip(cuts, cuts[1:]):
         if stop > start:
-            yield column.slice(start, stop - start).to_pylist()
+            yield column.slice(start, stop - start)
+
+
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
+    """The runs of :func:`arrow_slices` as lists."""
+    return (part.to_pylist() for part in arrow_slices(column, limit))
 
 
 def chunks(text: str | None) -> list[str]:

@@ -42,6 +42,8 @@ def test_encode_and_decode_keep_other_columns(spark, model):
     for row, ids in zip(rows, library_ids(model, ODD)):
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids and row["part"] == "kept"
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+    whole = bpe.round_trip(df.withColumn("both", df.part), model)
+    assert [r.asDict() for r in whole.drop("both").orderBy("doc_id").collect()] == [r.asDict() for r in rows]
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31, 32])
