@@ -26,12 +26,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.llm.words import SLICE_BYTES, text_slices
 from knotwork.operators.components import component_pointers
-from knotwork.operators.joins import Bounded, write_measured
+from knotwork.operators.joins import write_measured
 
 SetsOf = Callable[[list[bytes | None]], list[np.ndarray]]
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -144,13 +144,33 @@ def _set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
+def _linked_within(nodes: list[int | None], keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Link sets of one run that share a key, and leave each key to the first of them.
+
+    A common key thus reaches the shuffle once for each run, not once for each set. Returns the keys left and the linked nodes of every set.
+    """
+    owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    every = np.concatenate([np.empty(0, np.uint64), *keys])
+    order = np.argsort(every, kind="stable")
+    new = np.diff(every[order], prepend=every[order[:1]] ^ np.uint64(1)) != 0
+    first = owner[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    keep = np.zeros(len(every), bool)
+    keep[order[new]] = True
+    pairs = np.unique(owner[order] * len(keys) + first)
+    ends, heads = np.divmod(pairs, len(keys))
+    ends, heads = ends[ends != heads], heads[ends != heads]
+    ids = np.array([n or 0 for n in nodes], np.int64)
+    return (np.split(every[keep], np.searchsorted(owner[keep], np.arange(1, len(keys)))),
+            np.split(ids[heads], np.searchsorted(ends, np.arange(1, len(keys)))))
+
+
 def _sets_of(df: DataFrame, sets_of: SetsOf, similar: tuple[int, int], key: str, text: str) -> DataFrame:
-    """``doc, size, node, keys`` of every document; ``node`` is null for an empty set.
+    """``doc, size, node, keys, linked`` of every document; ``node`` is null for an empty set.
 
-    Within a task, only the first of equal sets carries keys.
+    Within a task, only the first of equal sets carries keys. ``linked`` are nodes met in the same run that share a key.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, met = _bins(*similar), set()
+        bins, met, none = _bins(*similar), set(), np.empty(0, np.uint64)
         for batch in batches:
             start = 0
             for texts in text_slices(batch.column(1).cast(pa.binary())):
@@ -158,16 +178,18 @@ def _sets_of(df: DataFrame, sets_of: SetsOf, similar: tuple[int, int], key: str,
                 nodes = [_set_id(s) if len(s) else None for s in sets]
                 keys = []
                 for node, grams in zip(nodes, sets):
-                    keys.append(None if node is None or node in met else bins.keys(grams).view(np.int64))
+                    keys.append(none if node is None or node in met else bins.keys(grams))
                     met.add(node)
                 met = met if len(met) < 300_000 else set()
+                keys, linked = _linked_within(nodes, keys)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc", "size", "node", "keys"])
+                    [batch.column(0).slice(start, len(texts)), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
+                     pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())), pa.array(linked, pa.list_(pa.int64()))],
+                    ["doc", "size", "node", "keys", "linked"])
                 start += len(texts)
 
     return (df.select(F.col(f"`{key}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
-            .mapInArrow(rows, "doc long, size long, node long, keys array<long>"))
+            .mapInArrow(rows, "doc long, size long, node long, keys array<long>, linked array<long>"))
 
 
 class Groups:
@@ -265,14 +287,14 @@ class SignatureTree:
 
 
 def _stars(sets: DataFrame) -> DataFrame:
-    """``src, dst``: the smallest node of each key with every other node of that key.
+    """``src, dst``: the smallest node of each key with every other node of that key, and the links within runs.
 
-    The smallest nodes are a stored table, so that the rows of a common key can be joined in many tasks.
+    One shuffle, whatever the size. A key has at most one row for each run of texts, so a window is never large.
     """
-    by_key = sets.select(F.explode("keys").alias("key"), "node")
-    first = Bounded(by_key.groupBy("key").agg(F.min("node").alias("src"), F.max("node").alias("last")).where("src != last")
-                    .select("key", "src"), BROADCAST_IDS)
-    return by_key.join(first.for_join(), "key").select("src", F.col("node").alias("dst")).where("src != dst")
+    by_key = sets.select(F.explode("keys").alias("key"), F.col("node").alias("dst"))
+    first = F.min("dst").over(Window.partitionBy("key"))
+    return (by_key.select(first.alias("src"), "dst").where("src != dst")
+            .unionByName(sets.select(F.col("node").alias("src"), F.explode("linked").alias("dst"))))
 
 
 def _links(members: DataFrame, similar: tuple[int, int]) -> DataFrame:
@@ -316,8 +338,12 @@ def _with_grams(df: DataFrame, wanted: DataFrame, count: int, sets_of: SetsOf, k
     return texts.join(few, "doc").select("node", "block", "slice", grams("text").alias("grams"))
 
 
-def _oversized(members: DataFrame, links: DataFrame, similar: tuple[int, int]) -> DataFrame:
-    """Links between slices of the same block; ``members`` are the nodes of all cut blocks."""
+def _oversized(members: DataFrame, links: DataFrame, similar: tuple[int, int], task_hashes: int) -> DataFrame:
+    """Links between slices of the same block; ``members`` are the nodes of all cut blocks.
+
+    The sets outside a block's largest group go to all its slices. Where they would be too many for a task, they are parted, and
+    a slice is copied once for each part.
+    """
     def labelled(edges: DataFrame) -> DataFrame:
         labels = component_pointers(edges).select(F.col("node_id").alias("node"), F.col("component_id").alias("label"))
         return members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -329,12 +355,13 @@ def _oversized(members: DataFrame, links: DataFrame, similar: tuple[int, int]) -
     sizes = now.groupBy("block", "label").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("block").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
     rest = now.join(main, "block").where(F.col("label") != F.col("main")).drop("main")
+    parts = rest.groupBy("block").agg(F.ceil(F.sum(F.octet_length("grams")) / (8 * task_hashes)).alias("parts"))
+    rest = rest.join(parts, "block").withColumn("loose", F.expr("pmod(xxhash64(node), parts)"))
     slices = now.select("block", F.col("slice").alias("other")).distinct()
-    # A part is a slice of the block with the loose sets of one (maybe the same) slice.
-    loose = rest.select("block", "slice").distinct().withColumnRenamed("slice", "loose")
-    there = now.join(loose, "block").withColumn("part", F.xxhash64("block", "slice", "loose"))
+    there = (now.join(rest.select("block", "loose").distinct(), "block")
+             .withColumn("part", F.xxhash64("block", "slice", "loose")))
     moved = (rest.join(slices, "block").where("slice != other")
-             .withColumn("part", F.xxhash64("block", "other", "slice")))
+             .withColumn("part", F.xxhash64("block", "other", "loose")))
     return _links(there.select("part", "node", "label", "grams")
                   .unionByName(moved.select("part", "node", "label", "grams")), similar).unionByName(links)
 
@@ -374,7 +401,7 @@ def similar_set_groups(df: DataFrame, sets_of: SetsOf, *, similar: tuple[int, in
         F.xxhash64("block", "slice").alias("part"), "node", F.col("node").alias("label"), "grams"), similar), "links")
     cut, many = write_measured(held.where("slices > 1").select("doc", "node", "block", "slice"), "cut")
     if many:
-        links = _oversized(write_measured(_with_grams(df, cut, many, sets_of, key, text), "grams")[0], links, similar)
+        links = _oversized(write_measured(_with_grams(df, cut, many, sets_of, key, text), "grams")[0], links, similar, task_hashes)
     joined = component_pointers(links).withColumnRenamed("node_id", "node")
     nodes = (sets.where("size > 0").groupBy("node").agg(F.min("doc").alias("first")).join(joined, "node", "left")
              .withColumn("group", F.coalesce("component_id", "node")))

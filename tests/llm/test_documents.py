@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -60,14 +61,21 @@ def test_similar_sets_always_share_a_key():
                 assert 100 * common < 85 * (len(a) + len(b) - common) or np.intersect1d(bins.keys(a), bins.keys(b)).size
 
 
-@pytest.mark.parametrize("broadcast", [500_000, 0])
-def test_sets_of_a_common_key_are_linked_in_many_tasks(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(ngram_join, "BROADCAST_IDS", broadcast)
-    sets = spark.createDataFrame([(i, [7, 100 + i // 2]) for i in range(-5, 50)] + [(99, None), (98, [1])], "node long, keys array<long>")
-    stars = ngram_join._stars(sets)
-    assert "Window" not in stars._jdf.queryExecution().executedPlan().toString()
-    pairs = {(-5, i) for i in range(-4, 50)} | {(i, i + 1) for i in range(-4, 50, 2)}
-    assert {tuple(r) for r in stars.collect()} == pairs
+def test_common_keys_link_all_sets_and_are_shuffled_once_a_run(spark):
+    nodes, rows = [*range(-5, 50), None], []
+    keys = [np.array([7, 100 + (i or 0) // 2], np.uint64) for i in nodes[:-1]] + [np.empty(0, np.uint64)]
+    for start in range(0, len(nodes), 10):
+        run = slice(start, start + 10)
+        left, linked = ngram_join._linked_within(nodes[run], keys[run])
+        rows += [(n, k.tolist(), x.tolist()) for n, k, x in zip(nodes[run], left, linked, strict=True)]
+    assert sum(7 in k for _, k, _ in rows) == 6
+    stars = ngram_join._stars(spark.createDataFrame(rows, "node long, keys array<long>, linked array<long>")).collect()
+    pairs = {frozenset(r) for r in stars}
+    assert pairs <= {frozenset(p) for p in itertools.combinations(range(-5, 50), 2)}
+    reached = {-5}
+    for _ in nodes:
+        reached |= {n for p in pairs if p & reached for n in p}
+    assert reached == set(range(-5, 50)) and all(frozenset((i, i + 1)) in pairs for i in range(6, 14, 2))
 
 
 def test_near_duplicates_of_empty_and_keyless_tables(spark):
