@@ -37,6 +37,7 @@ SetsOf = Callable[[list[bytes | None]], list[np.ndarray]]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CLASS_GROWTH = 1.3
 TASK_HASHES = 4_000_000  # n-gram hashes of one slice, 32 MB
+BITMAP_BYTES = 64 << 20  # of one signature tree
 BROADCAST_IDS = 500_000  # rows of two 64-bit numbers
 
 
@@ -219,7 +220,9 @@ class SignatureTree:
         self.ids, self.sets = order, [sets[i] for i in order]
         self.groups = Groups([labels[i] for i in order])
         self.links: list[tuple[int, int]] = []
-        self.width = 1 << (4 * max(map(len, sets))).bit_length()
+        # Long sets ask for wide bitmaps. Narrower ones only prune less, so all bitmaps together stay within BITMAP_BYTES.
+        most = max(1024, 8 * BITMAP_BYTES // (2 * len(sets))) if sets else 1024
+        self.width = 1 << min((4 * max(map(len, sets), default=0)).bit_length(), most.bit_length() - 1)
         self.nodes: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         self.whole: set[tuple[int, int]] = set()
 
