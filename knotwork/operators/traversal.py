@@ -10,11 +10,9 @@ Malewicz et al., SIGMOD 2010); the Spark driver only decides when to stop.
 * A node is new at level ``k + 1`` only if it is in neither level ``k`` nor ``k - 1``
   (neighbours of an undirected BFS level lie within one level of it), so no growing
   visited set is joined.
-* With paths on, each level keeps, per ``(source, node)``, the smallest path of the
-  previous level among the node's parents. All paths of a level have the same length, so
-  this yields the lexicographically smallest shortest path. Searching from the end side and
-  prepending gives the same path, read from the start, as searching from the start side
-  and appending; the smaller side is searched.
+* No level holds a path. Searching from the end side, a node keeps the smallest node of the level before that it was
+  reached from: its next step. All ways of a level are equally long, so following these steps gives the lexicographically smallest
+  shortest path. Searching from the start side, steps are found afterwards, on the shortest ways between wanted pairs only.
 * Every level is written to a table in the shared folder and read back, which cuts the
   lineage (each level's plan would otherwise embed the two before it) and survives the loss
   of an executor. Row counts are observed during the write, so a level is one job.
@@ -33,6 +31,8 @@ from knotwork.session import run_dir
 
 SLICE_ROWS = 50_000
 MAX_HUBS = 100_000
+PATH_PAIRS = 50_000  # pairs whose growing paths may be broadcast: some MB
+PLANNED_STEPS = 8  # steps of a path in one plan; longer paths are stored in between
 
 
 class Adjacency:
@@ -93,16 +93,15 @@ def _seen_side(level: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
 
 
-def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
+def bfs(adj: Adjacency, sources: DataFrame, *, next_steps: bool = False,
         targets: DataFrame | Bounded | None = None, max_hops: int | None = None) -> DataFrame:
     """Fewest hops from every source to every node it reaches.
 
     ``sources``: ``(source_id, node_id)`` rows, normally ``node_id == source_id``.
-    ``paths``: ``None``, ``"append"`` (path read from the source) or ``"prepend"`` (path read
-    towards the source). ``targets``: ``(node_id)`` rows (or an already measured
+    ``next_steps`` adds ``next_id``, the smallest neighbour that is one hop nearer to the source. ``targets``: ``(node_id)`` rows (or an already measured
     :class:`Bounded` of them); when given, the search stops as soon as every source has
     reached every target other than itself. Returns
-    ``(source_id, node_id, hops[, path])`` for ``hops >= 1``.
+    ``(source_id, node_id, hops[, next_id])`` for ``hops >= 1``.
 
     Each level is one job: it is written as partition ``hops=<k>`` of a result table in a
     fresh folder under the shared folder, and its row count and target hits are observed
@@ -113,8 +112,6 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
     root = run_dir(spark, "bfs")
     keys = ["source_id", "node_id"]
     start = sources.select(*keys).distinct()
-    if paths:
-        start = start.withColumn("path", F.array(F.col("node_id")))
 
     tgt_flags = None
     measures = [F.count(F.lit(1)).alias("rows")]
@@ -126,8 +123,7 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
         start = start.join(tgt_flags, "node_id", "left")
         measures.append(F.count(F.when(F.col("_target"), F.lit(1))).alias("hits"))
     obs = Observation(f"bfs-start-{uuid.uuid4().hex}")
-    start_cols = keys + (["path"] if paths else [])
-    start.observe(obs, *measures).select(*start_cols).write.parquet(f"{root}/start")
+    start.observe(obs, *measures).select(*keys).write.parquet(f"{root}/start")
     cur = spark.read.parquet(f"{root}/start")
     cur_rows = int(obs.get["rows"])
     prev, prev_rows = None, 0
@@ -137,27 +133,22 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
         # Every (source, target) pair of different nodes is to be found.
         goal = cur_rows * tgt.rows - int(obs.get["hits"])
         if goal <= 0:
-            return _empty_levels(cur, paths)
+            return _empty_levels(cur, next_steps)
 
     levels = f"{root}/levels"
     found = 0
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
-        reached = adj.expand(cur, cur_rows).withColumnRenamed("dst", "next_id").drop("node_id")
-        if paths:
-            reached = reached.groupBy("source_id", "next_id").agg(F.min("path").alias("path"))
+        reached = adj.expand(cur.select(*keys), cur_rows).select("source_id", F.col("dst").alias("node_id"), F.col("node_id").alias("next_id"))
+        if next_steps:
+            reached = reached.groupBy(*keys).agg(F.min("next_id").alias("next_id"))
         else:
-            reached = reached.select("source_id", "next_id").distinct()
-        reached = reached.withColumnRenamed("next_id", "node_id")
+            reached = reached.select(*keys).distinct()
         seen, seen_rows = cur.select(*keys), cur_rows
         if prev is not None:
             seen, seen_rows = seen.unionByName(prev.select(*keys)), seen_rows + prev_rows
         reached = reached.join(_seen_side(seen, seen_rows), keys, "left_anti")
-        if paths == "append":
-            reached = reached.withColumn("path", F.concat(F.col("path"), F.array(F.col("node_id"))))
-        elif paths == "prepend":
-            reached = reached.withColumn("path", F.concat(F.array(F.col("node_id")), F.col("path")))
         cols = reached.columns
         obs = Observation(f"bfs-level-{uuid.uuid4().hex}")
         measures = [F.count(F.lit(1)).alias("rows")]
@@ -178,16 +169,16 @@ def bfs(adj: Adjacency, sources: DataFrame, *, paths: str | None = None,
         if goal is not None and found >= goal:
             break
     if hops == 0:
-        return _empty_levels(cur, paths)
+        return _empty_levels(cur, next_steps)
     out = spark.read.parquet(levels).where(F.col("hops") >= 1)
     return out.select("source_id", "node_id", F.col("hops").cast("int").alias("hops"),
-                      *(["path"] if paths else []))
+                      *(["next_id"] if next_steps else []))
 
 
-def _empty_levels(start: DataFrame, paths: str | None) -> DataFrame:
+def _empty_levels(start: DataFrame, next_steps: bool) -> DataFrame:
     cols = [F.col("source_id"), F.col("node_id"), F.lit(0).alias("hops")]
-    if paths:
-        cols.append(F.col("path"))
+    if next_steps:
+        cols.append(F.col("node_id").alias("next_id"))
     return start.select(*cols).where(F.lit(False))
 
 
@@ -209,6 +200,45 @@ def endpoint_pairs(starts: DataFrame, ends: DataFrame) -> DataFrame:
     return s.join(e.for_join(), F.col("start_id") != F.col("end_id"), "inner")
 
 
+def _steps_between(adj: Adjacency, pairs: DataFrame, found: DataFrame, longest: int) -> DataFrame:
+    """The next step from each node on a shortest way of a pair, for a search that began at the starts.
+
+    Goes back from the ends and keeps only nodes that the search met at the right distance from the pair's start. ``hops`` of the
+    result counts what is left to the end.
+    """
+    root, keys = run_dir(pairs.sparkSession, "steps"), ["start_id", "end_id", "way"]
+    starts = pairs.select("start_id", F.col("start_id").alias("node_id"), F.lit(0).alias("hops")).distinct()
+    met = found.select(F.col("source_id").alias("start_id"), "node_id", "hops").unionByName(starts)
+    cur = pairs.select("start_id", "end_id", F.col("hops").alias("way"), F.col("end_id").alias("node_id"))
+    for left in range(1, longest + 1):
+        cur, rows = write_measured(cur.where(F.col("way") >= left), "ways")
+        near = (adj.expand(cur, rows).groupBy(*keys, "dst").agg(F.min("node_id").alias("next_id"))
+                .withColumnRenamed("dst", "node_id").withColumn("hops", F.col("way") - left))
+        step = near.join(met, ["start_id", "node_id", "hops"], "left_semi").select(*keys, "node_id", "next_id")
+        step.write.parquet(f"{root}/hops={left}")
+        cur = pairs.sparkSession.read.schema(step.schema).parquet(f"{root}/hops={left}").drop("next_id")
+    return pairs.sparkSession.read.parquet(root)
+
+
+def _follow(pairs: Bounded, steps: DataFrame, keys: list[str], longest: int) -> DataFrame:
+    """Build the path of each pair by following ``steps`` (``keys, node_id, next_id, hops`` left) from its start.
+
+    Pairs join in where their whole way is left, so each distance is read once and all paths end together.
+    """
+    way = None
+    for left in range(longest, 0, -1):
+        joining = pairs.df.where(F.col("hops") == left).select(
+            "start_id", "end_id", "hops", F.col("start_id").alias("node_id"), F.array("start_id").alias("node_ids"))
+        way = joining if way is None else way.unionByName(joining)
+        step = steps.where(F.col("hops") == left).select(*keys, "node_id", "next_id")
+        way = (step.join(F.broadcast(way) if pairs.small else way, [*keys, "node_id"])
+               .select("start_id", "end_id", "hops", F.col("next_id").alias("node_id"),
+                       F.concat("node_ids", F.array("next_id")).alias("node_ids")))
+        if left % PLANNED_STEPS == 0:
+            way, _ = write_measured(way, "paths")
+    return way.select("start_id", "end_id", "hops", "node_ids")
+
+
 def shortest_paths(adj: Adjacency, nodes: DataFrame, start_name: str, end_name: str,
                    max_hops: int | None = None) -> DataFrame:
     """Fewest-hop, lexicographically smallest path for every (start, end) endpoint pair.
@@ -220,19 +250,21 @@ def shortest_paths(adj: Adjacency, nodes: DataFrame, start_name: str, end_name:
     ends = Bounded(nodes.where(F.col("name") == F.lit(end_name)).select("node_id").distinct())
     if starts.rows == 0 or ends.rows == 0:
         return with_names(_no_paths(nodes), nodes)
-    if ends.rows <= starts.rows:
-        found = bfs(adj, ends.df.select(F.col("node_id").alias("source_id"), "node_id"),
-                    paths="prepend", targets=starts, max_hops=max_hops)
-        hits = found.join(starts.for_join(), "node_id", "left_semi")
-        paths = hits.select(F.col("node_id").alias("start_id"), F.col("source_id").alias("end_id"),
-                            F.col("hops").cast("int").alias("hops"), F.col("path").alias("node_ids"))
+    from_end = ends.rows <= starts.rows
+    sources, targets = (ends, starts) if from_end else (starts, ends)
+    found = bfs(adj, sources.df.select(F.col("node_id").alias("source_id"), "node_id"), next_steps=from_end,
+                targets=targets, max_hops=max_hops)
+    near, far = ("end_id", "start_id") if from_end else ("start_id", "end_id")
+    pairs = Bounded(found.join(targets.for_join(), "node_id", "left_semi").where(F.col("source_id") != F.col("node_id"))
+                    .select(F.col("node_id").alias(far), F.col("source_id").alias(near), F.col("hops").cast("int").alias("hops")),
+                    PATH_PAIRS)
+    if not pairs.rows:
+        return with_names(_no_paths(nodes), nodes)
+    longest = pairs.df.agg(F.max("hops")).first()[0]
+    if from_end:
+        paths = _follow(pairs, found.withColumnRenamed("source_id", "end_id"), ["end_id"], longest)
     else:
-        found = bfs(adj, starts.df.select(F.col("node_id").alias("source_id"), "node_id"),
-                    paths="append", targets=ends, max_hops=max_hops)
-        hits = found.join(ends.for_join(), "node_id", "left_semi")
-        paths = hits.select(F.col("source_id").alias("start_id"), F.col("node_id").alias("end_id"),
-                            F.col("hops").cast("int").alias("hops"), F.col("path").alias("node_ids"))
-    paths = paths.where(F.col("start_id") != F.col("end_id"))
+        paths = _follow(pairs, _steps_between(adj, pairs.df, found, longest), ["start_id", "end_id"], longest)
     return with_names(paths, nodes)
 
 
