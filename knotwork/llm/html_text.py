@@ -47,6 +47,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.ending = False
         self.tags, self.parents, self.ends = ["#page"], [0], [0]
         self.out, self.linked, self.heading, self.blocks = [False], [False], [False], [0]
         self.named, self.reply, self.articles = [False], [False], [0]
@@ -108,7 +109,12 @@ class _Page(HTMLParser):
         if not self.out[self.open[-1]]:
             self.texts.append((self.open[-1], data))
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self.ending else end  # one that is never closed takes the rest of the page
+
     def finish(self) -> None:
+        self.ending = True
         self.close()
         for i in self.open:
             self.ends[i] = len(self.tags) - 1

@@ -24,8 +24,11 @@ UNDETERMINED = "und"
 
 
 def words_of(text: str | None) -> list[str]:
-    """The runs of letters in a text, in lower case."""
-    return LETTERS.findall(text.lower()) if text else []
+    """The runs of letters in a text, in lower case. Number signs such as the half or a circled 1 are no letters."""
+    found = LETTERS.findall(text.lower()) if text else []
+    if text is None or text.isascii() or all(map(str.isalpha, found)):
+        return found
+    return [w for word in found for w in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -127,3 +127,14 @@ def test_main_text(html, text):
 def test_extract_replaces_its_output(spark):
     df = spark.createDataFrame([(1, f"<body>{ARTICLE}", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert [r["text"] for r in html_text.extract(df).orderBy("page_id").collect()] == [ARTICLE_TEXT, ""]
+
+
+def test_an_unclosed_comment_takes_the_rest_of_the_page():
+    page = "<article><p>" + "One long line of running text, as articles have. " * 4 + "</p>{}</article>"
+    whole = html_text.main_text(page.format(""))
+    assert whole and html_text.main_text(page.format("<!-- open <p>never shown")) == whole
+    assert html_text.main_text(page.format("<script>a = '<!--'</script><!-- closed -->")) == whole
+
+
+def test_number_signs_are_no_letters():
+    assert language_id.words_of("½ ² ①") == [] and language_id.words_of("a½b Été 3") == ["a", "b", "été"]
