@@ -17,13 +17,13 @@ from knotwork.operators.joins import Bounded, write_measured
 from knotwork.operators.traversal import with_names
 
 
-def contract_chains(pairs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Links between junctions: ``src, dst, steps, inner``, the last being the nodes between them.
+def follow_chains(pairs: DataFrame, kept: DataFrame, *sums: str) -> DataFrame:
+    """The last step ``(to_src, to_dst)`` of the chain that each directed step ``(src, dst)`` is on, and how ``far`` it is.
 
-    ``pairs``: distinct ``(src, dst)`` in both directions without loops. ``kept``: ``(node_id)`` rows that stay junctions.
-    Of parallel links the shortest stays, and of equally short ones that with the smallest ``inner``. Rings without a junction vanish.
+    ``pairs``: distinct ``(src, dst)`` in both directions without loops. ``kept``: ``(node_id)`` rows that end chains, as junctions do.
+    Columns of ``pairs`` named in ``sums`` are added up from the step to the last one, both included. Rings without a junction vanish.
     """
-    pairs, _ = write_measured(pairs.select("src", "dst"), "pairs")
+    pairs, _ = write_measured(pairs.select("src", "dst", *sums), "pairs")
     ends = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.min("dst").alias("low"), F.max("dst").alias("high"))
     inner = (ends.where("n = 2").join(kept.select(F.col("node_id").alias("src")), "src", "left_anti")
              .select(F.col("src").alias("mid"), "low", "high"))
@@ -33,18 +33,29 @@ def contract_chains(pairs: DataFrame, kept: DataFrame) -> DataFrame:
         .select("src", "dst", F.when(F.col("mid").isNull(), F.col("src")).otherwise(F.col("dst")).alias("to_src"),
                 F.when(F.col("mid").isNull(), F.col("dst")).when(F.col("src") == F.col("low"), F.col("high"))
                 .otherwise(F.col("low")).alias("to_dst"),
-                F.col("mid").isNotNull().cast("long").alias("far"), F.col("mid").isNull().alias("done")),
+                F.col("mid").isNotNull().cast("long").alias("far"), F.col("mid").isNull().alias("done"), *sums),
         "chains", "NOT done")
     before = None
     while open_steps and open_steps != before:  # only steps around rings stay open
         before = open_steps
         further = state.select(F.col("src").alias("to_src"), F.col("dst").alias("to_dst"), F.col("to_src").alias("next_src"),
-                               F.col("to_dst").alias("next_dst"), F.col("far").alias("more"), F.col("done").alias("ends"))
+                               F.col("to_dst").alias("next_dst"), F.col("far").alias("more"), F.col("done").alias("ends"),
+                               *[F.col(c).alias(f"more_{c}") for c in sums])
         moved = (state.where("NOT done").join(further, ["to_src", "to_dst"])
                  .select("src", "dst", F.col("next_src").alias("to_src"), F.col("next_dst").alias("to_dst"),
-                         (F.col("far") + F.col("more")).alias("far"), F.col("ends").alias("done")))
+                         (F.col("far") + F.col("more")).alias("far"), F.col("ends").alias("done"),
+                         *[(F.col(c) + F.col(f"more_{c}")).alias(c) for c in sums]))
         state, open_steps = write_measured(state.where("done").unionByName(moved), "chains", "NOT done")
-    whole = (state.where("done").groupBy("to_src", F.col("to_dst").alias("end"))
+    return state.where("done").drop("done")
+
+
+def contract_chains(pairs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Links between junctions: ``src, dst, steps, inner``, the last being the nodes between them.
+
+    ``pairs`` and ``kept`` are those of :func:`follow_chains`. Of parallel links the shortest stays, and of equally short ones that
+    with the smallest ``inner``.
+    """
+    whole = (follow_chains(pairs, kept).groupBy("to_src", F.col("to_dst").alias("end"))
              .agg(F.sort_array(F.collect_list(F.struct(F.col("far"), "src")), asc=False).alias("way")))
     links = whole.select(F.expr("way[0].src").alias("src"), F.col("end").alias("dst"), F.size("way").alias("steps"),
                          F.expr("transform(slice(way, 2, size(way)), w -> w.src)").alias("inner"))

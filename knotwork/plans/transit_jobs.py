@@ -14,6 +14,7 @@ from knotwork.operators import components as comp
 from knotwork.operators import traversal as tr
 from knotwork.operators.chains import chain_paths
 from knotwork.operators.joins import Bounded
+from knotwork.operators.routes import fastest_routes as find_routes
 from knotwork.plans.tables import transit_graph
 
 TRACK = ["LINK"]
@@ -82,3 +83,9 @@ def interchange_distances(spark: SparkSession, data_dir: str, stations: list[str
             .where(F.col("source_id") < F.col("node_id"))
             .select(F.col("source_id").alias("a_id"), F.col("node_id").alias("b_id"),
                     F.col("hops").cast("int").alias("hops")))
+
+
+def fastest_routes(spark: SparkSession, data_dir: str, start: str = FIRST_INTERCHANGE) -> DataFrame:
+    """The LINK-only route of least travel time from the stations named ``start`` to every other station."""
+    g = transit_graph(spark, data_dir)
+    return find_routes(g.edges_of_type(TRACK), g.nodes_named(start))
