@@ -9,18 +9,23 @@ State: the counting jobs keep one running count per key in the state store and p
 changed totals to a :class:`~knotwork.streaming.tables.KeyedBatchTable`. Counts are never
 expired by a watermark, because late rows (ingested up to weeks behind their neighbours) must
 still count in their own hour or day; their keys (hours x types, days x labels, nodes) grow
-slowly. De-duplication keeps every distinct row in state by definition; on a cluster that
-state belongs in the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+slowly. Degrees need no state: each batch stores what it adds to them. De-duplication keeps every
+distinct row in state by definition, so it uses the RocksDB state store, which holds state on
+disk and not in executor memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from knotwork.functions import HOME_COUNTRY
+from knotwork.graph import Graph
 from knotwork.operators.joins import Bounded
 from knotwork.sources.schemas import GRAPH_EDGES, GRAPH_NODES
 from knotwork.streaming.tables import KeyedBatchTable
@@ -35,6 +40,25 @@ WATCHLIST = [
 ]
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state on disk, unless the session names a state store of its own."""
+    own = spark.conf.get(STATE_STORE, STATE_IN_MEMORY)
+    if not own.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, own)
+
+
 def read_stream(spark: SparkSession, source: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files at ``source`` (folder or glob)."""
@@ -51,13 +75,6 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _counted(edges: DataFrame, node_ids: DataFrame) -> DataFrame:
-    """Stream rows whose two ends are node ids of the static node table."""
-    ids = node_ids.select("node_id").where(F.col("node_id").isNotNull()).distinct()
-    e = edges.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
-    return e.join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
-
-
 def _ends(edges: DataFrame, *columns: str) -> DataFrame:
     src, dst = F.col("src"), F.col("dst")
     fwd = F.struct(src.alias("node_id"), dst.alias("other_id"))
@@ -82,14 +99,20 @@ def degree_stream(spark: SparkSession, edges_source: str, nodes: DataFrame, out_
                   checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a stored table of node degrees current as relationship rows arrive.
 
-    Counted rows (both ends known) add one to each distinct end. Restarting from the same
-    checkpoint resumes after the last committed batch; the table holds running totals, so a
-    replayed batch rewrites the same values.
+    Counted rows (both ends known) add one to each distinct end. Each batch stores these increments, counted before they are
+    shuffled, so a hub's rows are spread over tasks. The batch's distinct ends are looked up among the nodes, once each.
+    Restarting from the same checkpoint resumes after the last committed batch; a replayed one rewrites its own increments.
     """
-    edges = read_stream(spark, edges_source, GRAPH_EDGES, max_files_per_trigger)
-    counts = (_ends(_counted(edges, nodes))
-              .groupBy("node_id").agg(F.count(F.lit(1)).alias("degree")))
-    return _keyed_counts(spark, counts, ["node_id"], out_dir, checkpoint, "degrees")
+    table = KeyedBatchTable(f"{out_dir}/degree_increments", ["node_id"], summed=True)
+    table.create(spark, StructType().add("node_id", "long").add("degree", "long"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(Graph(nodes, batch).degrees(), batch_id)
+
+    run_available(read_stream(spark, edges_source, GRAPH_EDGES, max_files_per_trigger)
+                  .writeStream.option("checkpointLocation", f"{checkpoint}/degree_increments")
+                  .foreachBatch(add).trigger(availableNow=True).start())
+    return table.read(spark)
 
 
 def country_counts_stream(spark: SparkSession, nodes_source: str, out_dir: str, checkpoint: str,
@@ -124,12 +147,13 @@ def distinct_edges(spark: SparkSession, edges_source: str, out_dir: str, checkpo
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the first copy of every distinct relationship row (all columns, nulls equal)."""
     edges = read_stream(spark, edges_source, GRAPH_EDGES, max_files_per_trigger)
-    q = (edges.dropDuplicates(GRAPH_EDGES.fieldNames())
-         .writeStream.outputMode("append").format("parquet")
-         .option("path", f"{out_dir}/distinct_edges")
-         .option("checkpointLocation", f"{checkpoint}/distinct_edges")
-         .trigger(availableNow=True)
-         .start())
+    with state_on_disk(spark):
+        q = (edges.dropDuplicates(GRAPH_EDGES.fieldNames())
+             .writeStream.outputMode("append").format("parquet")
+             .option("path", f"{out_dir}/distinct_edges")
+             .option("checkpointLocation", f"{checkpoint}/distinct_edges")
+             .trigger(availableNow=True)
+             .start())
     run_available(q)
     return spark.read.schema(GRAPH_EDGES).parquet(f"{out_dir}/distinct_edges")
 

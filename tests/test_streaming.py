@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from fixture_graph import EDGES, edges_frame, nodes_frame
 from helpers import rows
 from pyspark.sql import functions as F
 
 from knotwork.streaming import jobs as sj
+from knotwork.streaming.tables import KeyedBatchTable
 
 
 def _batch_degrees():
@@ -34,12 +36,31 @@ def test_degree_stream_survives_restarts(spark, tmp_path):
     assert dict(first) == dict(again) == _batch_degrees()
 
 
-def test_distinct_edges_stream_keeps_one_copy(spark, tmp_path):
-    src = str(tmp_path / "in")
-    edges_frame(spark).coalesce(1).write.parquet(f"{src}/a")
+def test_distinct_edges_stream_keeps_one_copy_across_restarts(spark, tmp_path):
+    src, out, ck = (str(tmp_path / name) for name in ("in", "out", "ck"))
+    before = spark.conf.get(sj.STATE_STORE)
+    edges_frame(spark).where("src < 3").coalesce(1).write.parquet(f"{src}/a")
+    sj.distinct_edges(spark, f"{src}/*", out, ck)
     edges_frame(spark).coalesce(1).write.parquet(f"{src}/b")
-    out = sj.distinct_edges(spark, f"{src}/*", str(tmp_path / "out"), str(tmp_path / "ck"))
-    assert out.count() == len(set(EDGES))
+    assert sj.distinct_edges(spark, f"{src}/*", out, ck).count() == len(set(EDGES))
+    assert spark.conf.get(sj.STATE_STORE) == before
+    # The state store on disk keeps archives and change logs, the one in memory delta files.
+    kept = {path.suffix for path in (tmp_path / "ck").glob("distinct_edges/state/0/*/*")}
+    assert kept & {".zip", ".changelog"} and ".delta" not in kept
+
+
+@pytest.mark.parametrize("summed", [False, True])
+def test_folded_table_equals_its_batches(spark, tmp_path, summed):
+    table = KeyedBatchTable(str(tmp_path / "t"), ["k"], summed, fold_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 4)], [("b", 5), ("a", 6)], [("c", 7)]]
+    table.create(spark, spark.createDataFrame(batches[0], "k string, n long").schema)
+    want = {}
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # as when a batch is replayed after a failure
+            table.write_batch(spark.createDataFrame(batch, "k string, n long"), i)
+        want |= {k: n + (want.get(k, 0) if summed else 0) for k, n in batch}
+        assert dict(table.read(spark).collect()) == want
+    assert table.folded(spark) == [1, 3]
 
 
 def test_hourly_counts_keep_late_rows(spark, tmp_path):
