@@ -1,8 +1,8 @@
-"""Shortest paths in networks of long chains, such as tracks between stations.
+"""Contraction of long chains, such as the tracks between stations.
 
-Searching such a network level by level takes as many jobs as the longest path has steps. Here, nodes with just two
-neighbours are first contracted: each chain of them becomes one link that knows its nodes. The search then goes from junction to
-junction. Named end points stay junctions, so every wanted path is one of links.
+Searching a network of them level by level takes as many jobs as the longest path has steps. Here, each chain of
+nodes with just two neighbours becomes one link that knows its nodes, so that :mod:`knotwork.operators.routes` can search from junction to
+junction. Named end points stay junctions.
 
 Contraction follows all chains at once by pointer doubling: each directed step knows the step it leads to, and
 in every round leads twice as far. A chain of ``n`` nodes is followed in ``log2(n)`` rounds.
@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.joins import Bounded, write_measured
-from knotwork.operators.traversal import with_names
+from knotwork.operators.joins import write_measured
 
 
 def follow_chains(pairs: DataFrame, kept: DataFrame, *sums: str) -> DataFrame:
@@ -49,41 +48,15 @@ def follow_chains(pairs: DataFrame, kept: DataFrame, *sums: str) -> DataFrame:
     return state.where("done").drop("done")
 
 
-def contract_chains(pairs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Links between junctions: ``src, dst, steps, inner``, the last being the nodes between them.
+def timed_chains(pairs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Chains in both directions: ``from_id, first_id, to_id, minutes, steps, inner``.
 
-    ``pairs`` and ``kept`` are those of :func:`follow_chains`. Of parallel links the shortest stays, and of equally short ones that
-    with the smallest ``inner``.
+    ``inner`` lists the stations between the ends, each with its ``minutes`` from ``from_id``.
     """
-    whole = (follow_chains(pairs, kept).groupBy("to_src", F.col("to_dst").alias("end"))
-             .agg(F.sort_array(F.collect_list(F.struct(F.col("far"), "src")), asc=False).alias("way")))
-    links = whole.select(F.expr("way[0].src").alias("src"), F.col("end").alias("dst"), F.size("way").alias("steps"),
-                         F.expr("transform(slice(way, 2, size(way)), w -> w.src)").alias("inner"))
-    best = links.where("src != dst").groupBy("src", "dst").agg(F.min(F.struct("steps", "inner")).alias("best"))
-    return write_measured(best.select("src", "dst", "best.*"), "links")[0]
-
-
-def chain_paths(pairs: DataFrame, nodes: DataFrame, start_name: str, end_name: str) -> DataFrame:
-    """The paths of :func:`traversal.shortest_paths`, for networks of long chains.
-
-    Each round extends the paths that the last one found or shortened by one link, and keeps the shortest path to each junction,
-    of equally short ones that with the smallest ids. The search ends when a round improves nothing.
-    """
-    named = nodes.where(F.col("name").isin(start_name, end_name)).select("node_id", "name").distinct()
-    kept = Bounded(named)
-    links = contract_chains(pairs, kept.df.select("node_id").distinct())
-    starts = kept.df.where(F.col("name") == start_name).select(F.col("node_id").alias("start_id"))
-    reached, fresh = write_measured(
-        starts.select("start_id", F.col("start_id").alias("node_id"), F.lit(0).alias("hops"), F.array("start_id").alias("path"),
-                      F.lit(1).alias("fresh")), "reached")
-    while fresh:
-        longer = (reached.where("fresh = 1").join(links, F.col("node_id") == F.col("src"))
-                  .select("start_id", F.col("dst").alias("node_id"), (F.col("hops") + F.col("steps")).alias("hops"),
-                          F.concat("path", "inner", F.array("dst")).alias("path"), F.lit(1).alias("fresh")))
-        best = (reached.withColumn("fresh", F.lit(0)).unionByName(longer).groupBy("start_id", "node_id")
-                .agg(F.min(F.struct("hops", "path", "fresh")).alias("best")))
-        reached, fresh = write_measured(best.select("start_id", "node_id", "best.*"), "reached", "fresh = 1")
-    ends = kept.df.where(F.col("name") == end_name).select("node_id")
-    found = (reached.where("start_id != node_id").join(F.broadcast(ends) if kept.small else ends, "node_id", "left_semi")
-             .select("start_id", F.col("node_id").alias("end_id"), "hops", F.col("path").alias("node_ids")))
-    return with_names(found, nodes)
+    ways = (follow_chains(pairs, starts, "minutes").groupBy("to_src", F.col("to_dst").alias("to_id"))
+            .agg(F.sort_array(F.collect_list(F.struct("far", "src", "minutes")), asc=False).alias("way")))
+    return write_measured(ways.select(
+        F.expr("way[0].src").alias("from_id"), F.expr("coalesce(get(way, 1).src, to_id)").alias("first_id"), "to_id",
+        F.expr("way[0].minutes").alias("minutes"), F.size("way").cast("long").alias("steps"),
+        F.expr("transform(slice(way, 2, size(way)), w -> struct(w.src AS node_id, way[0].minutes - w.minutes AS minutes))")
+        .alias("inner")), "timed_chains")[0]

@@ -1,4 +1,4 @@
-"""Fastest routes: shortest paths by travel time, in networks of long chains.
+"""Shortest paths by travel time or by number of links, in networks of long chains.
 
 Chains of stations are contracted first, as in :mod:`knotwork.operators.chains`, so that the search goes from junction to junction.
 It settles junctions in bands of travel time (delta-stepping, Meyer and Sanders, 2003): only junctions below the band's upper
@@ -14,33 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.chains import follow_chains
-from knotwork.operators.joins import write_measured
+from knotwork.operators.chains import timed_chains
+from knotwork.operators.joins import Bounded, write_measured
+from knotwork.operators.traversal import with_names
 from knotwork.session import run_dir
 
 ROUTE = ["start_id", "node_id", "minutes", "hops", "turns"]
 TURN = "array(struct(from_id, first_id))"
 
 
-def timed_chains(pairs: DataFrame, starts: DataFrame) -> DataFrame:
-    """Chains in both directions: ``from_id, first_id, to_id, minutes, steps, inner``.
-
-    ``inner`` lists the stations between the ends, each with its ``minutes`` from ``from_id``.
-    """
-    ways = (follow_chains(pairs, starts, "minutes").groupBy("to_src", F.col("to_dst").alias("to_id"))
-            .agg(F.sort_array(F.collect_list(F.struct("far", "src", "minutes")), asc=False).alias("way")))
-    return write_measured(ways.select(
-        F.expr("way[0].src").alias("from_id"), F.expr("coalesce(get(way, 1).src, to_id)").alias("first_id"), "to_id",
-        F.expr("way[0].minutes").alias("minutes"), F.size("way").cast("long").alias("steps"),
-        F.expr("transform(slice(way, 2, size(way)), w -> struct(w.src AS node_id, way[0].minutes - w.minutes AS minutes))")
-        .alias("inner")), "timed_chains")[0]
-
-
-def settle_in_bands(chains: DataFrame, starts: DataFrame, band: int | None = None) -> DataFrame:
+def settle_in_bands(chains: DataFrame, starts: DataFrame, band: int | None = None, ends: Bounded | None = None) -> DataFrame:
     """The best route from each start to each junction, as ``start_id, node_id, minutes, hops, turns``.
 
-    ``band`` is the width of a band in minutes; by default, that of the longest chain, which needs few rounds.
+    ``band`` is the width of a band in minutes; by default, that of the longest link, which needs few rounds. With ``ends``,
+    distinct ``(node_id)`` rows, the search stops when every start has its routes to all of them; other junctions may be missing then.
     """
+    wanted = starts.count() * ends.rows - starts.join(ends.for_join(), "node_id", "left_semi").count() if ends else None
     spark, root, keys = chains.sparkSession, run_dir(chains.sparkSession, "routes"), ["start_id", "node_id"]
     links = (chains.where("from_id != to_id").groupBy("from_id", "to_id")
              .agg(F.min(F.struct("minutes", "steps", "first_id")).alias("link")))
@@ -64,6 +53,8 @@ def settle_in_bands(chains: DataFrame, starts: DataFrame, band: int | None = Non
             continue
         reached.where(below).select(*ROUTE).write.parquet(f"{root}/below={edge}")
         settled = spark.read.parquet(root).select(*ROUTE)
+        if ends and settled.where("start_id != node_id").join(ends.for_join(), "node_id", "left_semi").count() == wanted:
+            return settled
         reached = reached.where(~below)
         nearest = reached.agg(F.min("minutes")).first()[0]
         if nearest is None:
@@ -71,6 +62,42 @@ def settle_in_bands(chains: DataFrame, starts: DataFrame, band: int | None = Non
         edge = (nearest // width + 1) * width
 
 
+def _followed(chains: DataFrame) -> DataFrame:
+    """The stations of each chain after its first, by the turn that leads into it."""
+    return chains.select("from_id", "first_id", F.concat("inner.node_id", F.array("to_id")).alias("nodes"))
+
+
+def station_lists(junctions: DataFrame, chains: DataFrame) -> DataFrame:
+    """Routes to junctions with all their stations: ``start_id, node_id, minutes, node_ids``."""
+    keys = ["start_id", "node_id"]
+    ways = (junctions.select(*keys, F.posexplode("turns").alias("pos", "turn")).select(*keys, "pos", "turn.*")
+            .join(_followed(chains), ["from_id", "first_id"])
+            .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "nodes"))).alias("parts")))
+    return (junctions.select(*keys, "minutes").join(ways, keys, "left")
+            .select(*keys, "minutes", F.concat(F.array("start_id"), F.expr("coalesce(flatten(parts.nodes), array())")).alias("node_ids")))
+
+
+def fewest_links(pairs: DataFrame, starts: DataFrame, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shortest routes between different ``starts`` and ``ends``, ``(node_id)`` rows each, and the chains that they follow.
+
+    ``pairs``: distinct ``(src, dst)`` in both directions without loops. Each link counts as a minute.
+    """
+    starts, ends = (Bounded(df.select("node_id").distinct()) for df in (starts, ends))
+    chains = timed_chains(pairs.select("src", "dst", F.lit(1).cast("long").alias("minutes")), starts.df.unionByName(ends.df).distinct())
+    found = settle_in_bands(chains, starts.df, ends=ends)
+    return found.where("start_id != node_id").join(ends.for_join(), "node_id", "left_semi"), chains
+
+
+def chain_paths(pairs: DataFrame, nodes: DataFrame, start_name: str, end_name: str) -> DataFrame:
+    """The paths of :func:`traversal.shortest_paths`, for networks of long chains.
+
+    Lists of stations are built for the wanted pairs alone.
+    """
+    found, chains = fewest_links(pairs, *(nodes.where(F.col("name") == F.lit(name)) for name in (start_name, end_name)))
+    paths = station_lists(found, chains).select("start_id", F.col("node_id").alias("end_id"), F.col("minutes").cast("int").alias("hops"), "node_ids")
+    return with_names(write_measured(paths, "paths")[0], nodes)
+
+
 def fastest_routes(links: DataFrame, starts: DataFrame, band: int | None = None) -> DataFrame:
     """The fastest route from each start to every other station that it reaches: ``start_id, station_id, minutes, node_ids``.
 
@@ -84,15 +111,8 @@ def fastest_routes(links: DataFrame, starts: DataFrame, band: int | None = None)
     chains = timed_chains(pairs, starts)
     junctions = settle_in_bands(chains, starts, band)
 
-    followed = chains.select("from_id", "first_id", F.concat("inner.node_id", F.array("to_id")).alias("nodes"))
-    ways = (junctions.select("start_id", "node_id", F.posexplode("turns").alias("pos", "turn"))
-            .select("start_id", "node_id", "pos", "turn.*").join(followed, ["from_id", "first_id"])
-            .groupBy("start_id", "node_id").agg(F.sort_array(F.collect_list(F.struct("pos", "nodes"))).alias("parts")))
-    lists, _ = write_measured(
-        junctions.select("start_id", "node_id", "minutes").join(ways, ["start_id", "node_id"], "left")
-        .select("start_id", "node_id", "minutes",
-                F.concat(F.array("start_id"), F.expr("coalesce(flatten(parts.nodes), array())")).alias("node_ids")), "routes")
-
+    lists, _ = write_measured(station_lists(junctions, chains), "routes")
+    followed = _followed(chains)
     stops = chains.select("from_id", "first_id", F.posexplode("inner").alias("pos", "stop"))
     along = F.col("pos") + 1
     inside = (junctions.join(stops, F.col("node_id") == F.col("from_id"))

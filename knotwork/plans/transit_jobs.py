@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators import components as comp
+from knotwork.operators import routes
 from knotwork.operators import traversal as tr
-from knotwork.operators.chains import chain_paths
-from knotwork.operators.joins import Bounded
-from knotwork.operators.routes import fastest_routes as find_routes
 from knotwork.plans.tables import transit_graph
 
 TRACK = ["LINK"]
@@ -38,7 +36,7 @@ def shortest_path_typed(spark: SparkSession, data_dir: str, start: str = FIRST_I
                         end: str = LAST_INTERCHANGE) -> DataFrame:
     """Fewest-hop LINK-only path between the stations named ``start`` and ``end``."""
     g = transit_graph(spark, data_dir)
-    return chain_paths(g.adjacency(TRACK), g.nodes, start, end)
+    return routes.chain_paths(g.adjacency(TRACK), g.nodes, start, end)
 
 
 def shortest_path_shared_stop_names(spark: SparkSession, data_dir: str, start: str = SHARED_START,
@@ -75,17 +73,13 @@ def stop_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def interchange_distances(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """LINK-only hop distances between every pair of the interchange stations (``a_id < b_id``)."""
     g = transit_graph(spark, data_dir)
-    names = stations or INTERCHANGES
-    hubs = Bounded(g.nodes.where(F.col("name").isin(names)).select("node_id").distinct())
-    adj = tr.Adjacency.from_graph(g, TRACK)
-    found = tr.bfs(adj, hubs.df.select(F.col("node_id").alias("source_id"), "node_id"), targets=hubs)
-    return (found.join(hubs.for_join(), "node_id", "left_semi")
-            .where(F.col("source_id") < F.col("node_id"))
-            .select(F.col("source_id").alias("a_id"), F.col("node_id").alias("b_id"),
-                    F.col("hops").cast("int").alias("hops")))
+    hubs = g.nodes.where(F.col("name").isin(stations or INTERCHANGES))
+    found, _ = routes.fewest_links(g.adjacency(TRACK), hubs, hubs)
+    return (found.where(F.col("start_id") < F.col("node_id"))
+            .select(F.col("start_id").alias("a_id"), F.col("node_id").alias("b_id"), F.col("minutes").cast("int").alias("hops")))
 
 
 def fastest_routes(spark: SparkSession, data_dir: str, start: str = FIRST_INTERCHANGE) -> DataFrame:
     """The LINK-only route of least travel time from the stations named ``start`` to every other station."""
     g = transit_graph(spark, data_dir)
-    return find_routes(g.edges_of_type(TRACK), g.nodes_named(start))
+    return routes.fastest_routes(g.edges_of_type(TRACK), g.nodes_named(start))

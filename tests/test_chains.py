@@ -8,7 +8,8 @@ import pytest
 from helpers import adjacency, smallest_shortest_paths
 
 from knotwork.graph import Graph
-from knotwork.operators.chains import chain_paths, contract_chains
+from knotwork.operators.chains import timed_chains
+from knotwork.operators.routes import chain_paths
 
 
 def network(seed: int) -> tuple[list[int], list[tuple[int, int]]]:
@@ -38,6 +39,8 @@ def test_chain_paths_equal_plain_search(spark, seed):
 
 def test_a_long_chain_is_one_link(spark):
     line = [(i, i + 1) for i in range(300)]
-    pairs = spark.createDataFrame(line + [(b, a) for a, b in line], "src long, dst long")
-    links = contract_chains(pairs, spark.createDataFrame([], "node_id long")).collect()
-    assert {(r["src"], r["dst"], r["steps"], len(r["inner"])) for r in links} == {(0, 300, 300, 299), (300, 0, 300, 299)}
+    pairs = spark.createDataFrame([(a, b, 2) for x, y in line for a, b in ((x, y), (y, x))], "src long, dst long, minutes long")
+    links = timed_chains(pairs, spark.createDataFrame([], "node_id long")).collect()
+    assert ({(r["from_id"], r["first_id"], r["to_id"], r["steps"], r["minutes"], len(r["inner"])) for r in links}
+            == {(0, 1, 300, 300, 600, 299), (300, 299, 0, 300, 600, 299)})
+    assert all([s["minutes"] for s in r["inner"]] == list(range(2, 600, 2)) for r in links)
