@@ -40,6 +40,8 @@ SCOPES = frozenset("table ul ol dl select article main section div body html".sp
 SHORTEST_BLOCK = 25
 SIBLING_SHARE = 0.2
 LINK_SHARE = 0.25
+SENTENCE_ENDS = frozenset(".!?…。！？")
+CLOSING = "\"')]»”’"  # may follow the end of a sentence
 
 
 class _Page(HTMLParser):
@@ -176,24 +178,29 @@ def _article_parts(page: _Page, points: list[float], best: int) -> list[int]:
     """The element ``best`` and those of its siblings that belong to the article.
 
     Paragraphs and headings pass their points on, so their own length and share of links decide. A heading may be
-    short, but must stand above another part.
+    short, but must stand above another part. So may the last words of an article, if they end as a sentence does.
     """
     if not best:
         return [best]
-    sizes = [0] * len(points)
+    siblings = [i for i in range(page.parents[best] + 1, page.ends[page.parents[best]] + 1)
+                if page.parents[i] == page.parents[best] and not page.out[i]]
+    sizes, sibling, last = [0] * len(points), [0] * len(points), [""] * len(points)
+    for i in siblings:
+        sibling[i:page.ends[i] + 1] = [i] * (page.ends[i] + 1 - i)
     for i, text in page.texts:
-        sizes[i] += len(text.strip())
+        if text := text.strip():
+            sizes[i] += len(text)
+            last[sibling[i]] = text.rstrip(CLOSING)[-1:] or last[sibling[i]]
     total, linked, heading = (list(accumulate(x, initial=0)) for x in (
         sizes, map(int.__mul__, sizes, page.linked), map(int.__mul__, sizes, page.heading)))
     parts: list[int] = []
-    for i in range(page.ends[page.parents[best]], page.parents[best], -1):
-        if page.parents[i] != page.parents[best] or page.out[i]:
-            continue
+    for i in reversed(siblings):
         size, links, titles = (x[page.ends[i] + 1] - x[i] for x in (total, linked, heading))
         if i == best or points[i] >= SIBLING_SHARE * points[best] > 0:
             parts.append(i)
         elif size and links <= LINK_SHARE * size and (
-                parts if titles == size else page.tags[i] in PARAGRAPHS and size >= SHORTEST_BLOCK):
+                parts if titles == size else
+                page.tags[i] in PARAGRAPHS and size >= SHORTEST_BLOCK or i > best and last[i] in SENTENCE_ENDS):
             parts.append(i)
     return parts
 

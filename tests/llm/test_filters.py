@@ -109,6 +109,7 @@ ARTICLE_TEXT = "A first paragraph, long enough to count, with commas. And a seco
     (f"<div><ul><li><a>one long link, to somewhere else, far away</a></ul></div><div>{ARTICLE}</div>", ARTICLE_TEXT),
     (f"<div><h1>Title</h1><p>A lead of some length, without links.</p><div>{ARTICLE * 3}</div><h3>More</h3><p><a>Another page, that is only linked</a></p></div>",
      " ".join(["Title A lead of some length, without links."] + [ARTICLE_TEXT] * 3)),
+    (f"<div>{ARTICLE}</div><div>“So it <i>ended</i>.”</div><div>Next page</div>", f"{ARTICLE_TEXT} “So it ended.”"),
     (f"<main><h1>Title</h1><article>{ARTICLE}</article></main>", f"Title {ARTICLE_TEXT}"),
     (f"<main><header><h1>Title</h1></header><article>{ARTICLE}</article></main>", f"Title {ARTICLE_TEXT}"),
     (f"<div class='layout has-sidebar'><article>{ARTICLE}</article><div class=sidebar>A word about us, and what we do here.</div></div>", ARTICLE_TEXT),
