@@ -68,4 +68,4 @@ def test_registered_stream_job_resumes(spark, tmp_path):
     edges_frame(spark).coalesce(1).write.parquet(f"{data}/graph_edges_more.parquet")
     second = sorted(rows(stream_jobs.degree_stream_restartable(spark, data, job)))
     assert second == [(node, 2 * degree) for node, degree in first]
-    assert len(list((tmp_path / "job" / "tables" / "degrees").glob("batch_id=*"))) == 3
+    assert len(list((tmp_path / "job" / "tables" / "degree_increments").glob("batch_id=*"))) == 3
