@@ -5,8 +5,9 @@ Every pair of documents whose n-gram sets are similar enough takes effect. The s
 1. **Sets.** Each text becomes a sorted set of 64-bit n-gram hashes. Equal sets are one node.
 2. **Blocks.** The hash range is cut into ``k`` bins, ``k`` chosen so that two similar sets must agree
    on at least one well-filled bin: their difference is bounded, and each differing hash spoils one bin.
-   The content of a bin is a key. Nodes that share a key are linked to the first of them, and the connected components of
-   these links are blocks. A similar pair never lies in two blocks, and texts that share a passage rarely share one.
+   The content of a bin is a key. Unrelated texts share keys by chance, the more the larger the input. So nodes with a common key
+   are linked only where bitmaps of their sets don't rule out that they, or sets close to them, are similar. The connected
+   components of these links are blocks. A similar pair never lies in two blocks.
 3. **Signature trees.** Inside a block, a binary tree holds for each node the OR of its sets' bitmaps and
    their range of sizes. A traversal of pairs of nodes drops a pair when the largest possible
    overlap is too small, or when all its sets are linked already. What is left is compared exactly.
@@ -145,30 +146,63 @@ def _set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
-def _linked_within(nodes: list[int | None], keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Link sets of one run that share a key, and leave each key to the first of them.
+def _parity(grams: np.ndarray) -> bytes:
+    """A bitmap of one set: each bit tells whether an odd number of hashes fell on it.
 
-    A common key thus reaches the shuffle once for each run, not once for each set. Returns the keys left and the linked nodes of every set.
+    Two bitmaps differ in no more bits than their sets do in hashes. It has 1.25 to 2.5 bits for each hash, 64 at least.
+    """
+    width = 1 << max(6, (5 * len(grams) // 4).bit_length())
+    odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of the smallest width among them."""
+    words, rows = min(map(len, bitmaps)) // 8, []
+    for bitmap in bitmaps:
+        row = np.frombuffer(bitmap, np.uint64)
+        rows.append(row if len(row) == words else np.bitwise_xor.reduce(row.reshape(-1, words)))
+    return np.stack(rows)
+
+
+def _spread(similar: tuple[int, int]) -> float:
+    """The most hashes in which two similar sets differ, as a share of their sizes' sum."""
+    return (similar[1] - similar[0]) / (similar[1] + similar[0])
+
+
+def _linked_within(nodes: list[int | None], keys: list[np.ndarray], sizes: list[int], bitmaps: list[bytes | None],
+                   similar: tuple[int, int]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Link sets of one run to the first set with the same key if they nearly equal it, and leave the key to that one.
+
+    A key of many near copies thus reaches the shuffle a few times for each run, not once for each set. Returns the keys left and
+    the linked nodes of every set.
     """
     owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
     every = np.concatenate([np.empty(0, np.uint64), *keys])
     order = np.argsort(every, kind="stable")
     new = np.diff(every[order], prepend=every[order[:1]] ^ np.uint64(1)) != 0
     first = owner[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    keep = np.zeros(len(every), bool)
-    keep[order[new]] = True
-    pairs = np.unique(owner[order] * len(keys) + first)
+    pairs, pair_of = np.unique(owner[order] * len(keys) + first, return_inverse=True)
     ends, heads = np.divmod(pairs, len(keys))
-    ends, heads = ends[ends != heads], heads[ends != heads]
+    close = ends == heads
+    for i in np.flatnonzero(~close):
+        a, b = ends[i], heads[i]
+        if len(bitmaps[a]) == len(bitmaps[b]):
+            gap = max(abs(sizes[a] - sizes[b]), (int.from_bytes(bitmaps[a]) ^ int.from_bytes(bitmaps[b])).bit_count())
+            close[i] = 2 * gap <= _spread(similar) * min(sizes[a], sizes[b])
+    keep = np.zeros(len(every), bool)
+    keep[order] = new | ~close[pair_of]
+    linked = close & (ends != heads)
+    ends, heads = ends[linked], heads[linked]
     ids = np.array([n or 0 for n in nodes], np.int64)
     return (np.split(every[keep], np.searchsorted(owner[keep], np.arange(1, len(keys)))),
             np.split(ids[heads], np.searchsorted(ends, np.arange(1, len(keys)))))
 
 
 def _sets_of(df: DataFrame, sets_of: SetsOf, similar: tuple[int, int], key: str, text: str) -> DataFrame:
-    """``doc, size, node, keys, linked`` of every document; ``node`` is null for an empty set.
+    """``doc, size, node, keys, linked, bitmap`` of every document; ``node`` is null for an empty set.
 
-    Within a task, only the first of equal sets carries keys. ``linked`` are nodes met in the same run that share a key.
+    Within a task, only the first of equal sets carries keys and a bitmap. ``linked`` are nearly equal nodes met in the same run.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, met, none = _bins(*similar), set(), np.empty(0, np.uint64)
@@ -177,20 +211,23 @@ def _sets_of(df: DataFrame, sets_of: SetsOf, similar: tuple[int, int], key: str,
             for texts in text_slices(batch.column(1).cast(pa.binary())):
                 sets = sets_of(texts)
                 nodes = [_set_id(s) if len(s) else None for s in sets]
-                keys = []
+                keys, bitmaps = [], []
                 for node, grams in zip(nodes, sets):
-                    keys.append(none if node is None or node in met else bins.keys(grams))
+                    known = node is None or node in met
+                    keys.append(none if known else bins.keys(grams))
+                    bitmaps.append(None if known else _parity(grams))
                     met.add(node)
                 met = met if len(met) < 300_000 else set()
-                keys, linked = _linked_within(nodes, keys)
+                keys, linked = _linked_within(nodes, keys, [len(s) for s in sets], bitmaps, similar)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()),
-                     pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())), pa.array(linked, pa.list_(pa.int64()))],
-                    ["doc", "size", "node", "keys", "linked"])
+                     pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())), pa.array(linked, pa.list_(pa.int64())),
+                     pa.array(bitmaps, pa.binary())],
+                    ["doc", "size", "node", "keys", "linked", "bitmap"])
                 start += len(texts)
 
     return (df.select(F.col(f"`{key}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
-            .mapInArrow(rows, "doc long, size long, node long, keys array<long>, linked array<long>"))
+            .mapInArrow(rows, "doc long, size long, node long, keys array<long>, linked array<long>, bitmap binary"))
 
 
 class Groups:
@@ -289,17 +326,63 @@ class SignatureTree:
         return self.links
 
 
-def _stars(sets: DataFrame) -> DataFrame:
-    """``src, dst``: the smallest node of each key with every other node of that key, and the links within runs.
+def _near(sizes: np.ndarray, bitmaps: np.ndarray, similar: tuple[int, int]) -> list[tuple[int, int]]:
+    """Links between positions, enough to connect all sets that are similar or stand for similar ones.
 
-    One shuffle, whatever the size. A key has at most one row for each run of texts, so a window is never large.
+    Leaders are chosen until each set is close to one, and sets are linked to every leader within reach. Gaps between bitmaps add up
+    at most (triangle inequality). So of two similar sets, both are within reach of the leader that the first is close to. A set may
+    stand for others of its run, as in :func:`_linked_within`; the reach allows for that at both ends.
+    """
+    spread, most = _spread(similar), float(sizes.max())
+    close = spread * float(sizes.min()) / 2
+    reach = close + spread * most + 2 * spread * most * (1 + spread / 2)
+    found, led = [], np.zeros(len(sizes), bool)
+    for leader in range(len(sizes)):
+        if not led[leader]:
+            gaps = np.bitwise_count(bitmaps ^ bitmaps[leader]).sum(axis=1, dtype=np.int64)  # differing bits
+            led |= gaps <= close
+            found += [(leader, i) for i in np.flatnonzero(gaps <= reach).tolist() if i != leader]
+    return found
+
+
+def _near_links(sets: DataFrame, similar: tuple[int, int]) -> DataFrame:
+    """``src, dst``: nodes with a common key that may be similar, and the links within runs.
+
+    Near copies have many keys in common, so each list of nodes is looked at once, whatever the number of its keys.
     """
-    by_key = sets.select(F.explode("keys").alias("key"), F.col("node").alias("dst"))
-    first = F.min("dst").over(Window.partitionBy("key"))
-    return (by_key.select(first.alias("src"), "dst").where("src != dst")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, nodes, sizes, bitmaps = None, [], [], []
+
+        def links() -> list[tuple[int, int]]:
+            found = _near(np.array(sizes), _folded(bitmaps), similar) if len(nodes) > 1 else []
+            return [(nodes[i], nodes[j]) for i, j in found]
+
+        for batch in batches:
+            out = []
+            for key, node, size, bitmap in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != part:
+                    out += links()
+                    part, nodes, sizes, bitmaps = key, [], [], []
+                nodes.append(node)
+                sizes.append(size)
+                bitmaps.append(bitmap)
+            yield _pairs(out)
+        yield _pairs(links())
+
+    by_key = (sets.select(F.explode("keys").alias("key"), "node")
+              .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1"))
+    lists = by_key.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes")).where("size(nodes) > 1").select("nodes").distinct()
+    bitmaps = sets.where("bitmap IS NOT NULL").select("node", "size", "bitmap").dropDuplicates(["node"])
+    members = lists.select(F.xxhash64("nodes").alias("part"), F.explode("nodes").alias("node")).join(bitmaps, "node")
+    return (members.select("part", "node", "size", "bitmap").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(rows, "src long, dst long")
             .unionByName(sets.select(F.col("node").alias("src"), F.explode("linked").alias("dst"))))
 
 
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["src", "dst"])
+
+
 def _links(members: DataFrame, similar: tuple[int, int]) -> DataFrame:
     """``src, dst`` between nodes of the same part; ``members``: ``part, node, label, grams``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,7 +405,7 @@ def _links(members: DataFrame, similar: tuple[int, int]) -> DataFrame:
                     labels.append(label)
         if len(sets) > 1:
             finish()
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["src", "dst"])
+        yield _pairs(found)
 
     return (members.select("part", "node", "label", "grams").repartition("part").sortWithinPartitions("part")
             .mapInArrow(rows, "src long, dst long"))
@@ -389,7 +472,7 @@ def similar_set_groups(df: DataFrame, sets_of: SetsOf, *, similar: tuple[int, in
     ``sets_of`` gives the sorted distinct hashes of each UTF-8 text.
     """
     sets, _ = write_measured(_sets_of(df, sets_of, similar, key, text), "ngram-sets")
-    pointers = component_pointers(_stars(sets))
+    pointers = component_pointers(_near_links(sets, similar))
     blocks = (pointers.select(F.col("node_id").alias("node"), F.col("component_id").alias("block"))
               .unionByName(pointers.select(F.col("component_id").alias("node"), F.col("component_id").alias("block")).distinct()))
     held = (sets.where("doc IS NOT NULL AND size > 0").select("node", "doc", "size").join(blocks, "node")

@@ -64,13 +64,16 @@ def test_similar_sets_always_share_a_key():
 def test_common_keys_link_all_sets_and_are_shuffled_once_a_run(spark):
     nodes, rows = [*range(-5, 50), None], []
     keys = [np.array([7, 100 + (i or 0) // 2], np.uint64) for i in nodes[:-1]] + [np.empty(0, np.uint64)]
+    sets = [np.append(np.arange(200, dtype=np.uint64), np.uint64(1000 + i)) for i in nodes[:-1]]  # near copies
+    sizes, bitmaps = [len(s) for s in sets] + [0], [ngram_join._parity(s) for s in sets] + [None]
     for start in range(0, len(nodes), 10):
         run = slice(start, start + 10)
-        left, linked = ngram_join._linked_within(nodes[run], keys[run])
-        rows += [(n, k.tolist(), x.tolist()) for n, k, x in zip(nodes[run], left, linked, strict=True)]
-    assert sum(7 in k for _, k, _ in rows) == 6
-    stars = ngram_join._stars(spark.createDataFrame(rows, "node long, keys array<long>, linked array<long>")).collect()
-    pairs = {frozenset(r) for r in stars}
+        left, linked = ngram_join._linked_within(nodes[run], keys[run], sizes[run], bitmaps[run], (85, 100))
+        rows += [(n, k.tolist(), x.tolist(), s, b)
+                 for n, k, x, s, b in zip(nodes[run], left, linked, sizes[run], bitmaps[run], strict=True)]
+    assert sum(7 in k for _, k, *_ in rows) == 6
+    table = spark.createDataFrame(rows, "node long, keys array<long>, linked array<long>, size long, bitmap binary")
+    pairs = {frozenset(r) for r in ngram_join._near_links(table, (85, 100)).collect()}
     assert pairs <= {frozenset(p) for p in itertools.combinations(range(-5, 50), 2)}
     reached = {-5}
     for _ in nodes:
@@ -78,6 +81,16 @@ def test_common_keys_link_all_sets_and_are_shuffled_once_a_run(spark):
     assert reached == set(range(-5, 50)) and all(frozenset((i, i + 1)) in pairs for i in range(6, 14, 2))
 
 
+def test_unrelated_sets_with_a_common_key_are_not_linked(spark):
+    rng, rows = np.random.default_rng(5), []
+    for i in range(0, 60, 2):
+        grams = np.unique(rng.integers(0, 2**63, 300, np.uint64))
+        rows += [(i, [7], [], len(grams), ngram_join._parity(grams)), (i + 1, [7], [], len(grams) - 20, ngram_join._parity(grams[20:]))]
+    table = spark.createDataFrame(rows, "node long, keys array<long>, linked array<long>, size long, bitmap binary")
+    pairs = {tuple(sorted(r)) for r in ngram_join._near_links(table, (80, 100)).collect()}
+    assert pairs == {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def test_near_duplicates_of_empty_and_keyless_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicate_groups(empty).count() == 0
