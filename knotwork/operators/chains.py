@@ -48,6 +48,23 @@ def follow_chains(pairs: DataFrame, kept: DataFrame, *sums: str) -> DataFrame:
     return state.where("done").drop("done")
 
 
+def without_dead_ends(pairs: DataFrame, kept: DataFrame) -> DataFrame:
+    """``pairs`` without branches that lead to none of the ``kept`` nodes: no shortest path between these enters one.
+
+    Branches of branches go in later rounds. These end when few are left, since a search gives the same paths with them.
+    """
+    steps, _ = write_measured(follow_chains(pairs, kept), "steps")
+    chains, count = write_measured(steps.groupBy("to_src", "to_dst").agg(F.max_by("src", "far").alias("from_id")), "branches")
+    before = None
+    while count and (before is None or count < 0.98 * before):
+        before = count
+        ends = (chains.groupBy(F.col("to_dst").alias("node_id")).agg(F.count(F.lit(1)).alias("n")).where("n = 1")
+                .join(kept, "node_id", "left_anti").select("node_id"))
+        chains, count = write_measured(chains.join(ends, F.col("to_dst") == F.col("node_id"), "left_anti")
+                                       .join(ends, F.col("from_id") == F.col("node_id"), "left_anti"), "branches")
+    return steps.join(chains, ["to_src", "to_dst"], "left_semi").select("src", "dst")
+
+
 def timed_chains(pairs: DataFrame, starts: DataFrame) -> DataFrame:
     """Chains in both directions: ``from_id, first_id, to_id, minutes, steps, inner``.
 

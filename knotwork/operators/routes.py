@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.chains import timed_chains
+from knotwork.operators.chains import timed_chains, without_dead_ends
 from knotwork.operators.joins import Bounded, write_measured
 from knotwork.operators.traversal import with_names
 from knotwork.session import run_dir
@@ -83,7 +83,8 @@ def fewest_links(pairs: DataFrame, starts: DataFrame, ends: DataFrame) -> tuple[
     ``pairs``: distinct ``(src, dst)`` in both directions without loops. Each link counts as a minute.
     """
     starts, ends = (Bounded(df.select("node_id").distinct()) for df in (starts, ends))
-    chains = timed_chains(pairs.select("src", "dst", F.lit(1).cast("long").alias("minutes")), starts.df.unionByName(ends.df).distinct())
+    kept = starts.df.unionByName(ends.df).distinct()
+    chains = timed_chains(without_dead_ends(pairs, kept).withColumn("minutes", F.lit(1).cast("long")), kept)
     found = settle_in_bands(chains, starts.df, ends=ends)
     return found.where("start_id != node_id").join(ends.for_join(), "node_id", "left_semi"), chains
 

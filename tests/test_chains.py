@@ -8,7 +8,7 @@ import pytest
 from helpers import adjacency, smallest_shortest_paths
 
 from knotwork.graph import Graph
-from knotwork.operators.chains import timed_chains
+from knotwork.operators.chains import timed_chains, without_dead_ends
 from knotwork.operators.routes import chain_paths
 
 
@@ -44,3 +44,11 @@ def test_a_long_chain_is_one_link(spark):
     assert ({(r["from_id"], r["first_id"], r["to_id"], r["steps"], r["minutes"], len(r["inner"])) for r in links}
             == {(0, 1, 300, 300, 600, 299), (300, 299, 0, 300, 600, 299)})
     assert all([s["minutes"] for s in r["inner"]] == list(range(2, 600, 2)) for r in links)
+
+
+def test_branches_that_lead_nowhere_are_left_out(spark):
+    line, branch, twig = [(i, i + 1) for i in range(20)], [(5, 30), (30, 31), (31, 32)], [(31, 40), (40, 41)]
+    pairs = spark.createDataFrame([p for a, b in line + branch + twig for p in ((a, b), (b, a))], "src long, dst long")
+    kept = spark.createDataFrame([(2,), (15,)], "node_id long")
+    assert ({tuple(r) for r in without_dead_ends(pairs, kept).collect()}
+            == {p for a, b in line if 2 <= a < 15 for p in ((a, b), (b, a))})
