@@ -327,28 +327,34 @@ class SignatureTree:
 
 
 def _near(sizes: np.ndarray, bitmaps: np.ndarray, similar: tuple[int, int]) -> list[tuple[int, int]]:
-    """Links between positions, enough to connect all sets that are similar or stand for similar ones.
+    """Links between positions, just enough to connect all sets that are similar or stand for similar ones.
 
-    Leaders are chosen until each set is close to one, and sets are linked to every leader within reach. Gaps between bitmaps add up
+    Leaders are chosen until each set is close to one, and sets are connected to every leader within reach. Gaps between bitmaps add up
     at most (triangle inequality). So of two similar sets, both are within reach of the leader that the first is close to. A set may
-    stand for others of its run, as in :func:`_linked_within`; the reach allows for that at both ends.
+    stand for others of its run, as in :func:`_linked_within`; the reach allows for that at both ends. Sets close to a leader have met
+    all others by then and are left out. When the rest are connected, nothing is left to find: near copies need few leaders.
     """
     spread, most = _spread(similar), float(sizes.max())
     close = spread * float(sizes.min()) / 2
     reach = close + spread * most + 2 * spread * most * (1 + spread / 2)
-    found, led = [], np.zeros(len(sizes), bool)
-    for leader in range(len(sizes)):
-        if not led[leader]:
-            gaps = np.bitwise_count(bitmaps ^ bitmaps[leader]).sum(axis=1, dtype=np.int64)  # differing bits
-            led |= gaps <= close
-            found += [(leader, i) for i in np.flatnonzero(gaps <= reach).tolist() if i != leader]
+    found, left, group = [], np.arange(len(sizes)), np.arange(len(sizes))
+    while (group[left] != group[left[:1]]).any():
+        leader = left[0]
+        gaps = np.bitwise_count(bitmaps[left] ^ bitmaps[leader]).sum(axis=1, dtype=np.int64)  # differing bits
+        near = left[gaps <= reach]
+        joined, first = np.unique(group[near], return_index=True)
+        found += [(int(leader), i) for i in near[first[joined != group[leader]]].tolist()]
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = group[leader]
+        left = left[gaps > close]
     return found
 
 
 def _near_links(sets: DataFrame, similar: tuple[int, int]) -> DataFrame:
     """``src, dst``: nodes with a common key that may be similar, and the links within runs.
 
-    Near copies have many keys in common, so each list of nodes is looked at once, whatever the number of its keys.
+    Near copies have many keys in common, so each list of nodes is looked at once, whatever the number of its keys. Nodes come in
+    ascending order: lists that overlap then link to the same few leaders.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, nodes, sizes, bitmaps = None, [], [], []
@@ -374,7 +380,7 @@ def _near_links(sets: DataFrame, similar: tuple[int, int]) -> DataFrame:
     lists = by_key.groupBy("key").agg(F.array_sort(F.collect_set("node")).alias("nodes")).where("size(nodes) > 1").select("nodes").distinct()
     bitmaps = sets.where("bitmap IS NOT NULL").select("node", "size", "bitmap").dropDuplicates(["node"])
     members = lists.select(F.xxhash64("nodes").alias("part"), F.explode("nodes").alias("node")).join(bitmaps, "node")
-    return (members.select("part", "node", "size", "bitmap").repartition("part").sortWithinPartitions("part")
+    return (members.select("part", "node", "size", "bitmap").repartition("part").sortWithinPartitions("part", "node")
             .mapInArrow(rows, "src long, dst long")
             .unionByName(sets.select(F.col("node").alias("src"), F.explode("linked").alias("dst"))))
 

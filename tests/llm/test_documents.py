@@ -91,6 +91,20 @@ def test_unrelated_sets_with_a_common_key_are_not_linked(spark):
     assert pairs == {(i, i + 1) for i in range(0, 60, 2)}
 
 
+def test_near_copies_with_common_keys_have_no_more_links_than_sets(spark):
+    common, rows = np.arange(400, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), []
+    for i in range(300):
+        grams = np.unique(np.append(np.delete(common, range(i, i + 20)), np.arange(20, dtype=np.uint64) + np.uint64(1000 * i)))
+        rows.append((i, [7] + [key for key in range(10, 16) if i % key], [], len(grams), ngram_join._parity(grams)))
+    table = spark.createDataFrame(rows, "node long, keys array<long>, linked array<long>, size long, bitmap binary")
+    links = [tuple(sorted(r)) for r in ngram_join._near_links(table, (85, 100)).collect()]
+    assert len(links) < 7 * 300 and len(set(links)) < 2 * 300
+    reached = {0}
+    for _ in range(10):
+        reached |= {n for p in links if reached & set(p) for n in p}
+    assert len(reached) == 300
+
+
 def test_near_duplicates_of_empty_and_keyless_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicate_groups(empty).count() == 0
