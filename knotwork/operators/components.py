@@ -7,9 +7,9 @@ neighbours at the smallest of them. The rounds converge in O(log² n) to one sta
 component centred at its smallest node id, so long chains (a transit line) need far fewer
 rounds than label propagation, whose round count is the diameter.
 
-As components converge, nearly all rows point at a few roots. Both sides of each join are therefore
-stored tables without an aggregate above their shuffle: adaptive execution can then split the
-partition of such a root. The stored tables also cut the lineage, and a round that changes nothing ends the search.
+As components converge, nearly all rows point at a few roots. Their pairs compress so well that adaptive execution may not see
+how many a partition holds. So pairs at such hubs stay where they are and meet a short table of hubs; only the others are
+shuffled. The stored tables cut the lineage, and a round that changes nothing ends the search.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from knotwork.session import run_dir
 
+BROADCAST_NODES = 200_000  # rows of two ids, some MB: a search has two joins a round
+HUB_ROWS = 500_000  # pairs at one node that a task may sort
+
 
 def _stored(df: DataFrame) -> tuple[DataFrame, tuple]:
     """``df`` written to the shared folder, with its row count and a checksum that ignores row order."""
@@ -36,23 +39,39 @@ def _normalized(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _smallest(e: DataFrame) -> DataFrame:
-    """The smallest smaller neighbour ``m`` of every node ``a`` that has one."""
-    return _stored(e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m")))[0]
+def _smallest(e: DataFrame) -> tuple[DataFrame, int]:
+    """The smallest smaller neighbour ``m`` of every node ``a`` that has one, and the number of these nodes."""
+    low, (rows, _) = _stored(e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m")))
+    return low, rows
+
+
+def _with_smallest(e: DataFrame, rows: int, end: str, low: DataFrame, nodes: int) -> DataFrame:
+    """The ``rows`` pairs of ``e`` with the ``m`` of their ``end``, null where it has none. ``low`` holds ``nodes`` rows."""
+    low = low.withColumnRenamed("a", end)
+    if nodes <= BROADCAST_NODES:
+        return e.join(F.broadcast(low), end, "left").select("v", "p", "m")
+    low = low.hint("merge")  # a small file may hold many rows, too many to broadcast in every round
+    if rows > HUB_ROWS:
+        counts = e.groupBy(end).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > HUB_ROWS)
+        hubs, (found, _) = _stored(counts.join(low, end, "left").select(end, "m"))
+        if found:
+            hubs = F.broadcast(hubs)
+            others = e.join(hubs, end, "left_anti").join(low, end, "left")
+            return e.join(hubs, end).select("v", "p", "m").unionByName(others.select("v", "p", "m"))
+    return e.join(low, end, "left").select("v", "p", "m")
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, rows: int) -> DataFrame:
     # Each edge (v, a) becomes (v, m(a)), with m(a) = a where a has no smaller neighbour.
-    low = _smallest(e)
-    return (e.join(low, e["p"] == low["a"], "left")
-            .select("v", F.coalesce(low["m"], e["p"]).alias("p"))
+    return (_with_smallest(e, rows, "p", *_smallest(e))
+            .select("v", F.coalesce("m", "p").alias("p"))
             .distinct())
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, rows: int) -> DataFrame:
     # A node v and each of its smaller neighbours point at m(v).
-    low = _smallest(e)
-    moved = (e.join(low, e["v"] == low["a"])
+    low, nodes = _smallest(e)
+    moved = (_with_smallest(e, rows, "v", low, nodes)
              .select(F.col("p").alias("v"), F.col("m").alias("p"))
              .where(F.col("v") != F.col("p")))
     centre = low.select(F.col("a").alias("v"), F.col("m").alias("p"))
@@ -69,7 +88,8 @@ def component_pointers(pairs: DataFrame) -> DataFrame:
     before = None
     while state != before and state[0]:
         before = state
-        e, state = _stored(_small_star(_stored(_large_star(e))[0]))
+        e, (rows, _) = _stored(_large_star(e, state[0]))
+        e, state = _stored(_small_star(e, rows))
     return e.select(F.col("v").alias("node_id"), F.col("p").alias("component_id"))
 
 
