@@ -78,19 +78,24 @@ def _small_star(e: DataFrame, rows: int) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
-def component_pointers(pairs: DataFrame) -> DataFrame:
-    """``(node_id, component_id)`` for every node that has an edge (component_id < node_id only).
-
-    Nodes that are the smallest of their component do not appear; callers default them to
-    themselves.
-    """
+def _pointers(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of :func:`component_pointers` and their number."""
     e, state = _stored(_normalized(pairs))
     before = None
     while state != before and state[0]:
         before = state
         e, (rows, _) = _stored(_large_star(e, state[0]))
         e, state = _stored(_small_star(e, rows))
-    return e.select(F.col("v").alias("node_id"), F.col("p").alias("component_id"))
+    return e.select(F.col("v").alias("node_id"), F.col("p").alias("component_id")), state[0]
+
+
+def component_pointers(pairs: DataFrame) -> DataFrame:
+    """``(node_id, component_id)`` for every node that has an edge (component_id < node_id only).
+
+    Nodes that are the smallest of their component do not appear; callers default them to
+    themselves.
+    """
+    return _pointers(pairs)[0]
 
 
 def connected_components(node_ids: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -99,7 +104,8 @@ def connected_components(node_ids: DataFrame, pairs: DataFrame) -> DataFrame:
     ``node_ids`` lists every node (isolated ones included); ``pairs`` holds ``(src, dst)``
     links read undirected.
     """
-    ptr = component_pointers(pairs)
+    ptr, rows = _pointers(pairs)
+    ptr = F.broadcast(ptr) if rows <= BROADCAST_NODES else ptr.hint("merge")
     return (node_ids.select("node_id").join(ptr, "node_id", "left")
             .select("node_id", F.coalesce("component_id", "node_id").alias("component_id")))
 

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 from knotwork.operators import components as comp
 
 
+def test_components_beyond_the_broadcast_bound(spark, monkeypatch):
+    monkeypatch.setattr(comp, "BROADCAST_NODES", 5)
+    monkeypatch.setattr(comp, "HUB_ROWS", 10)
+    links = ([(40, i) for i in range(10, 70)] + [(i, i + 1) for i in range(100, 130)] + [(200, i) for i in range(150, 190)]
+             + [(7, 7), (300, 301), (301, 300), (300, 301)])
+    nodes = spark.createDataFrame([(i,) for i in {7, 8} | {n for link in links for n in link}], "node_id long")
+    found = comp.connected_components(nodes, spark.createDataFrame(links, "src long, dst long"))
+    wanted = {7: 7, 8: 8, 300: 300, 301: 300, 200: 150} | {i: 10 for i in range(10, 70)} | {i: 100 for i in range(100, 131)}
+    assert {tuple(r) for r in found.collect()} == set((wanted | {i: 150 for i in range(150, 190)}).items())
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pairs_at_a_hub_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(comp, "BROADCAST_NODES", 5)
     monkeypatch.setattr(comp, "HUB_ROWS", 100)
