@@ -22,11 +22,18 @@ from pyspark.sql import functions as F
 from knotwork.session import run_dir
 
 BROADCAST_NODES = 200_000  # rows of two ids, some MB: a search has two joins a round
+FILE_ROWS = 200_000  # pairs that one task may group and write: less than a second's work
 HUB_ROWS = 500_000  # pairs at one node that a task may sort
 
 
-def _stored(df: DataFrame) -> tuple[DataFrame, tuple]:
-    """``df`` written to the shared folder, with its row count and a checksum that ignores row order."""
+def _stored(df: DataFrame, most: int | None = None) -> tuple[DataFrame, tuple]:
+    """``df`` written to the shared folder, with its row count and a checksum that ignores row order.
+
+    Where it is known to have few rows (``most``), they go to one file. A search has many rounds, and a file for each partition
+    would take longer to write and to read again than the rows do.
+    """
+    if most is not None and most <= FILE_ROWS:
+        df = df.coalesce(1)
     path, seen = run_dir(df.sparkSession, "components"), Observation(f"edges-{uuid.uuid4().hex}")
     (df.observe(seen, F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*df.columns)).alias("checksum"))
      .write.parquet(path))
@@ -39,10 +46,10 @@ def _normalized(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _smallest(e: DataFrame) -> tuple[DataFrame, int]:
-    """The smallest smaller neighbour ``m`` of every node ``a`` that has one, and the number of these nodes."""
-    low, (rows, _) = _stored(e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m")))
-    return low, rows
+def _smallest(e: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
+    """The smallest smaller neighbour ``m`` of every node ``a`` that has one in the ``rows`` pairs of ``e``, and the number of these nodes."""
+    low, (nodes, _) = _stored(e.groupBy(F.col("v").alias("a")).agg(F.min("p").alias("m")), rows)
+    return low, nodes
 
 
 def _with_smallest(e: DataFrame, rows: int, end: str, low: DataFrame, nodes: int) -> DataFrame:
@@ -63,14 +70,14 @@ def _with_smallest(e: DataFrame, rows: int, end: str, low: DataFrame, nodes: int
 
 def _large_star(e: DataFrame, rows: int) -> DataFrame:
     # Each edge (v, a) becomes (v, m(a)), with m(a) = a where a has no smaller neighbour.
-    return (_with_smallest(e, rows, "p", *_smallest(e))
+    return (_with_smallest(e, rows, "p", *_smallest(e, rows))
             .select("v", F.coalesce("m", "p").alias("p"))
             .distinct())
 
 
 def _small_star(e: DataFrame, rows: int) -> DataFrame:
     # A node v and each of its smaller neighbours point at m(v).
-    low, nodes = _smallest(e)
+    low, nodes = _smallest(e, rows)
     moved = (_with_smallest(e, rows, "v", low, nodes)
              .select(F.col("p").alias("v"), F.col("m").alias("p"))
              .where(F.col("v") != F.col("p")))
@@ -84,8 +91,8 @@ def _pointers(pairs: DataFrame) -> tuple[DataFrame, int]:
     before = None
     while state != before and state[0]:
         before = state
-        e, (rows, _) = _stored(_large_star(e, state[0]))
-        e, state = _stored(_small_star(e, rows))
+        e, (rows, _) = _stored(_large_star(e, state[0]), state[0])  # neither star adds pairs
+        e, state = _stored(_small_star(e, rows), rows)
     return e.select(F.col("v").alias("node_id"), F.col("p").alias("component_id")), state[0]
 
 

@@ -28,3 +28,22 @@ def test_pairs_at_a_hub_stay_apart(spark, monkeypatch):
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()
     assert sum(r["n"] for r in tasks) == 4020 and max(r["n"] for r in tasks) <= 1000
     assert {(r["v"], r["m"]) for r in joined.where("m IS NOT NULL").collect()} == {(i, 3) for i in range(5000, 5020)}
+
+
+def test_few_pairs_are_stored_in_one_file(spark, monkeypatch):
+    files = []
+    stored = comp._stored
+
+    def counted(*args):
+        df, found = stored(*args)
+        files.append(len(df.inputFiles()))
+        return df, found
+
+    monkeypatch.setattr(comp, "_stored", counted)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = comp.component_pointers(spark.range(1, 100).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
+        assert {tuple(r) for r in found.collect()} == {(i, 1) for i in range(2, 101)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(files) > 4 and set(files[1:]) == {1}
