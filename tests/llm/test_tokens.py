@@ -35,6 +35,17 @@ def test_speculative_encoding_equals_merging(model):
         assert found == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_repaired_together(model, monkeypatch):
+    own, library, rng, calls = bpe.WordBpe(model), Tokenizer.from_str(model), random.Random(5), []
+    merge = own.merge
+    monkeypatch.setattr(own, "merge", lambda *args: calls.append(1) or merge(*args))
+    words = ["".join(rng.choices("etaonihsré", k=rng.choice([1, 2, 5, 9, 14, 31, 32, 33, 80]))) for _ in range(20_000)]
+    found = own.encode_chunks([*words, "<|endoftext|>" + words[0] + "<|endoftext|>,it's"])
+    assert len(calls) == 1
+    expected = [e.ids for e in library.encode_batch([*words, "<|endoftext|>" + words[0] + "<|endoftext|>,it's"], add_special_tokens=False)]
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == expected
+
+
 def test_encode_and_decode_keep_other_columns(spark, model):
     df = spark.createDataFrame([(i, t, "kept", "replaced") for i, t in enumerate(ODD)], "doc_id long, text string, part string, ids string")
     rows = bpe.decode(bpe.encode(df, model), model).orderBy("doc_id").collect()
