@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.joins import BROADCAST_ROWS, Bounded
+from knotwork.session import small_tasks
 
 
 class Graph:
@@ -85,7 +86,8 @@ class Graph:
                     .where(F.col("id").isNotNull())
                     .distinct())
             ids = self.nodes.select(F.col("node_id").alias("id")).where(F.col("id").isNotNull())
-            self._unknown = Bounded(ends.join(ids, "id", "left_anti"), self.broadcast_rows)
+            with small_tasks(self.spark):
+                self._unknown = Bounded(ends.join(ids, "id", "left_anti"), self.broadcast_rows)
         return self._unknown
 
     def counted_edges(self) -> DataFrame:

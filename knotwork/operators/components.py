@@ -14,16 +14,18 @@ shuffled. The stored tables cut the lineage, and a round that changes nothing en
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from knotwork.session import run_dir
+from knotwork.session import run_dir, small_tasks
 
 BROADCAST_NODES = 200_000  # rows of two ids, some MB: a search has two joins a round
 FILE_ROWS = 200_000  # pairs that one task may group and write: less than a second's work
 HUB_ROWS = 500_000  # pairs at one node that a task may sort
+TASK_NODES = 500_000  # nodes that a task joins to their components
 
 
 def _stored(df: DataFrame, most: int | None = None) -> tuple[DataFrame, tuple]:
@@ -87,12 +89,13 @@ def _small_star(e: DataFrame, rows: int) -> DataFrame:
 
 def _pointers(pairs: DataFrame) -> tuple[DataFrame, int]:
     """The rows of :func:`component_pointers` and their number."""
-    e, state = _stored(_normalized(pairs))
-    before = None
-    while state != before and state[0]:
-        before = state
-        e, (rows, _) = _stored(_large_star(e, state[0]), state[0])  # neither star adds pairs
-        e, state = _stored(_small_star(e, rows), rows)
+    with small_tasks(pairs.sparkSession):
+        e, state = _stored(_normalized(pairs))
+        before = None
+        while state != before and state[0]:
+            before = state
+            e, (rows, _) = _stored(_large_star(e, state[0]), state[0])  # neither star adds pairs
+            e, state = _stored(_small_star(e, rows), rows)
     return e.select(F.col("v").alias("node_id"), F.col("p").alias("component_id")), state[0]
 
 
@@ -112,8 +115,13 @@ def connected_components(node_ids: DataFrame, pairs: DataFrame) -> DataFrame:
     links read undirected.
     """
     ptr, rows = _pointers(pairs)
-    ptr = F.broadcast(ptr) if rows <= BROADCAST_NODES else ptr.hint("merge")
-    return (node_ids.select("node_id").join(ptr, "node_id", "left")
+    node_ids = node_ids.select("node_id")
+    if rows <= BROADCAST_NODES:
+        ptr = F.broadcast(ptr)
+    else:
+        tasks = math.ceil(rows / TASK_NODES)
+        node_ids, ptr = node_ids.repartition(tasks, "node_id"), ptr.repartition(tasks, "node_id").hint("merge")
+    return (node_ids.join(ptr, "node_id", "left")
             .select("node_id", F.coalesce("component_id", "node_id").alias("component_id")))
 
 

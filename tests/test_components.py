@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from knotwork.operators import components as comp
+from knotwork.session import SMALL_TASKS, small_tasks
 
 
 def test_components_beyond_the_broadcast_bound(spark, monkeypatch):
@@ -47,3 +49,33 @@ def test_few_pairs_are_stored_in_one_file(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(files) > 4 and set(files[1:]) == {1}
+
+
+def test_tasks_do_not_grow_with_the_graph(spark, monkeypatch):
+    monkeypatch.setattr(comp, "BROADCAST_NODES", 5)
+    monkeypatch.setattr(comp, "TASK_NODES", 100)
+    links = spark.range(4000).select(F.col("id").alias("src"), (F.col("id") - F.col("id") % 10).alias("dst"))
+    found = comp.connected_components(spark.range(4000).withColumnRenamed("id", "node_id"), links)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()
+    assert sum(r["n"] for r in tasks) == 4000 and max(r["n"] for r in tasks) <= 500
+    assert found.where("component_id != node_id - node_id % 10").count() == 0
+
+
+def test_searches_run_in_small_tasks_and_settings_return(spark, monkeypatch):
+    key, inside, stored = "spark.sql.files.maxPartitionBytes", set(), comp._stored
+
+    def seen(*args):
+        inside.add(spark.conf.get(key))
+        return stored(*args)
+
+    monkeypatch.setattr(comp, "_stored", seen)
+    spark.conf.set(key, "77m")
+    try:
+        comp.component_pointers(spark.range(9).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")))
+        assert inside == {SMALL_TASKS[key]} and spark.conf.get(key) == "77m"
+    finally:
+        spark.conf.unset(key)
+    unset = [k for k in SMALL_TASKS if spark.conf.get(k, None) is None]
+    with pytest.raises(ValueError), small_tasks(spark):
+        raise ValueError
+    assert [k for k in SMALL_TASKS if spark.conf.get(k, None) is None] == unset
